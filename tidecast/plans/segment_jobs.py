@@ -1,0 +1,13 @@
+"""Segment-level extract jobs over the star schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidecast.operators import extract
+from tidecast.sources.tables import load_tables
+
+
+def weekly_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly Grocery sales of Market stores under the default store rules."""
+    return extract.weekly_sales_extract(load_tables(spark, data_dir))
