@@ -15,7 +15,8 @@ def spark():
 
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()

@@ -163,10 +163,6 @@ def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.sales_star_join(load_tables(spark, data_dir))
 
 
-def weekly_segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.weekly_segment_series(load_tables(spark, data_dir))
-
-
 def trend_backtest_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line backtest of each customer group's weekly sales: mean fold MAPE and
     RMSE over up to eighteen folds, twelve weeks ahead."""
