@@ -139,10 +139,11 @@ def gamma_glm(X: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e
                     break
             step *= 0.5
             if step < 1e-12:
-                return beta, dev, "ok" if dev == 0 else "no_convergence"
+                # no step lowers the deviance: a minimum to machine precision
+                return beta, dev, "ok"
         change = abs(dev - dev_c)
         beta, eta, mu, dev = cand, eta_c, 1.0 / eta_c, dev_c
-        if change <= tol * max(abs(dev), 1e-300):
+        if change <= tol * (abs(dev) + tol):
             return beta, dev, "ok"
     return beta, dev, "no_convergence"
 

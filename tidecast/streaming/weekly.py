@@ -96,17 +96,25 @@ def weekly_updates(lines: DataFrame, calendar: DataFrame, keys: Sequence[str],
                  F.count(F.lit(1)).alias("n_lines")))
 
 
+def weekly_store_stream(spark: SparkSession, sales_folder: str, calendar: DataFrame,
+                        run_dir: str, file_glob: str = "daily_sales*.parquet",
+                        files_per_batch: int = 1) -> DataFrame:
+    """Run the weekly store table forward over whatever posting files have arrived in
+    ``sales_folder``; rerunning with the same ``run_dir`` resumes from its checkpoint."""
+    stream = read_sales_stream(spark, sales_folder, file_glob, files_per_batch)
+    lines = stream.select("post_id", "sale_date", "site_num", "amount")
+    updates = weekly_updates(lines, calendar, ["site_num"])
+    return run_upsert_stream(spark, updates, ["site_num", "week_end"], run_dir)
+
+
 def streaming_weekly_sales(spark: SparkSession, data_dir: str,
                            run_dir: str | None = None) -> DataFrame:
     """Weekly store sales kept current from the posting stream (open week kept)."""
     from tidecast.sources.tables import read_table
 
     run_dir = run_dir or new_run_dir(spark, "streaming_weekly_sales")
-    stream = read_sales_stream(spark, data_dir)
-    lines = stream.select("post_id", "sale_date", "site_num", "amount")
-    updates = weekly_updates(lines, read_table(spark, data_dir, "fiscal_calendar"),
-                             ["site_num"])
-    return run_upsert_stream(spark, updates, ["site_num", "week_end"], run_dir)
+    return weekly_store_stream(spark, data_dir, read_table(spark, data_dir, "fiscal_calendar"),
+                               run_dir)
 
 
 def stream_segment_actuals(spark: SparkSession, tables, data_dir: str,
