@@ -14,6 +14,7 @@ STORE_QUERIES = [
     "mean_fold_metrics", "best_model_choice", "winner_rolling_forecasts", "forecast_errors",
     "weekly_error_pivot", "period_errors", "horizon_errors", "fiscal_fractions",
     "current_week_cutoff", "active_eligible_sites", "scan_code_normalize", "sales_star_join",
+    "late_posting_restatements",
 ]
 
 ODD_QUERIES = ["weekly_site_sales", "regular_weekly_grid", "anomaly_masking",

@@ -338,3 +338,21 @@ def sales_check_counts(flagged: DataFrame, tables) -> DataFrame:
             .unionByName(repeated(tables.sites, "site_num", "repeated_site", "sites"))
             .unionByName(repeated(tables.merch_hierarchy, "leaf_code", "repeated_leaf",
                                   "merch_hierarchy")))
+
+
+def late_posting_restatements(sales: DataFrame, calendar: DataFrame, as_of=DEFAULT_AS_OF,
+                              close_days: int = 3,
+                              after_year: int = FIRST_YEAR_AFTER) -> DataFrame:
+    """Store-weeks whose sales changed after the week first closed (00:00 of week end +
+    ``close_days``): sales of on-time lines, final sales and the late lines."""
+    lines = calendar_lines(sales, calendar, as_of, after_year,
+                           columns=("post_id", "site_num", "amount", "posted_at"))
+    lines = lines.dropDuplicates(["post_id"])
+    closes = F.date_add("week_end", close_days).cast("timestamp_ntz")
+    on_time = F.col("posted_at") < closes
+    out = (lines.groupBy("site_num", "week_end")
+           .agg(F.sum(F.when(on_time, F.col("amount"))).cast("double").alias("first_sales"),
+                F.sum("amount").cast("double").alias("final_sales"),
+                F.count_if(~on_time).alias("n_late"),
+                F.max("posted_at").alias("last_posted")))
+    return out.filter(F.col("n_late") > 0)

@@ -51,6 +51,35 @@ def expand_models(rows: DataFrame, spec_rows: Sequence[dict]) -> DataFrame:
     return rows.withColumn("config_name", F.explode(names))
 
 
+def changepoint_signature(spec: dict) -> str:
+    cp = spec.get("changepoints")
+    return "none" if not cp else repr(sorted(cp.items()))
+
+
+def task_groups(spec_rows: Sequence[dict]) -> dict[str, list[dict]]:
+    """Models grouped by changepoint settings: models sharing them share one changepoint
+    search per series and fold, so they run in one task."""
+    groups: dict[str, list[dict]] = {}
+    for s in spec_rows:
+        groups.setdefault(changepoint_signature(s), []).append(s)
+    return {f"task{i}": specs for i, (_, specs) in enumerate(sorted(groups.items()))}
+
+
+def expand_tasks(rows: DataFrame, groups: dict[str, list[dict]]) -> DataFrame:
+    return rows.withColumn("task", F.explode(F.array(*[F.lit(k) for k in groups])))
+
+
+def spread(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Hash-partition fit tasks explicitly. Fit input is small in bytes but heavy in CPU;
+    an explicit partition count keeps adaptive execution from coalescing all tasks into
+    a few partitions, and the grouped function reuses this partitioning (no second
+    shuffle)."""
+    spark = rows.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+            2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(n, *cols)
+
+
 # ---------------------------------------------------------------- design per spec
 
 class Design:
@@ -130,9 +159,11 @@ def _link(algorithm: str, eta: np.ndarray) -> np.ndarray:
 
 
 def fit_span(spec: dict, days: np.ndarray, y: np.ndarray, events, first_day: int,
-             n_train: int, yearly_order: int | None = None, detect: bool = True):
+             n_train: int, yearly_order: int | None = None, detect: bool = True,
+             found: dict | None = None):
     """Fit ``spec`` on the first ``n_train`` rows; returns a dict with the design, kept
-    columns, coefficients and status."""
+    columns, coefficients and status. ``found`` caches changepoint searches by settings
+    and training length, for models that share them."""
     orders = spec.get("lag_orders")
     lag_vals = K.lag_means(np.where(np.arange(len(y)) < n_train, y, np.nan), orders) \
         if orders else None
@@ -147,10 +178,16 @@ def fit_span(spec: dict, days: np.ndarray, y: np.ndarray, events, first_day: int
     n_seg = 0
     if cp and detect and usable.any():
         last_day = int(days[n_train - 1])
-        ytr = np.where(usable, y, np.nan)[:n_train]
-        cps = K.detect_changepoints(days[:n_train], ytr, first_day, last_day,
-                                    cp["strength"], cp["every_days"], cp["end_gap_days"],
-                                    cp.get("yearly_order") or 15, cp.get("change_days"))
+        memo = (changepoint_signature(spec), n_train, bool(orders))
+        if found is not None and memo in found:
+            cps = found[memo]
+        else:
+            ytr = np.where(usable, y, np.nan)[:n_train]
+            cps = K.detect_changepoints(days[:n_train], ytr, first_day, last_day,
+                                        cp["strength"], cp["every_days"], cp["end_gap_days"],
+                                        cp.get("yearly_order") or 15, cp.get("change_days"))
+            if found is not None:
+                found[memo] = cps
         if cp.get("change_days"):
             n_seg = int((last_day - first_day) // cp["change_days"]) + 1
     X, names = design.matrix(train, cps, n_seg)
@@ -225,42 +262,43 @@ def backtest(rows: DataFrame, keys: Sequence[str], spec_rows: Sequence[dict],
     fitted on its own training rows only (changepoints, standardisation, penalty and lags
     included) and forecasts its test weeks, floored at the spec's lower bound."""
     keys = list(keys)
-    specs = {s["config_name"]: s for s in spec_rows}
+    groups = task_groups(spec_rows)
     key_fields = [rows.schema[k] for k in keys]
     schema = backtest_schema(key_fields)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, days, y, events = _sorted_group(pdf)
-        spec = specs[pdf["config_name"].iloc[0]]
         n = len(pdf)
         n_folds = 0 if n - horizon < min_train else min(max_splits,
                                                         (n - horizon - min_train) // step + 1)
         out = []
         key_vals = [pdf[k].iloc[0] for k in keys]
-        lower = spec.get("lower_bound")
-        for split in range(n_folds):
-            j = n_folds - 1 - split
-            n_tr = n - horizon - step * j
-            try:
-                fit = fit_span(spec, days, y, events, int(days[0]), n_tr)
-                fc = predict_span(fit, spec, y, n_tr, horizon)
-                status, ncp = fit["status"], len(fit["changepoints"])
-            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                fc, status, ncp = np.full(horizon, np.nan), "failed", 0
-            if status not in ("ok",):
-                fc = np.full(horizon, np.nan)
-            for s in range(horizon):
-                f = fc[s]
-                if lower is not None and not math.isnan(f) and f < lower:
-                    f = float(lower)
-                out.append(key_vals + [spec["config_name"], split, _to_date(days[n_tr - 1]),
-                                       s + 1, _to_date(days[n_tr + s]),
-                                       _nan_to_none(y[n_tr + s]), _nan_to_none(f), status,
-                                       ncp])
+        found: dict = {}
+        for spec in groups[pdf["task"].iloc[0]]:
+            lower = spec.get("lower_bound")
+            for split in range(n_folds):
+                j = n_folds - 1 - split
+                n_tr = n - horizon - step * j
+                try:
+                    fit = fit_span(spec, days, y, events, int(days[0]), n_tr, found=found)
+                    fc = predict_span(fit, spec, y, n_tr, horizon)
+                    status, ncp = fit["status"], len(fit["changepoints"])
+                except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                    fc, status, ncp = np.full(horizon, np.nan), "failed", 0
+                if status != "ok":
+                    fc = np.full(horizon, np.nan)
+                for s in range(horizon):
+                    f = fc[s]
+                    if lower is not None and not math.isnan(f) and f < lower:
+                        f = float(lower)
+                    out.append(key_vals + [spec["config_name"], split,
+                                           _to_date(days[n_tr - 1]), s + 1,
+                                           _to_date(days[n_tr + s]), _nan_to_none(y[n_tr + s]),
+                                           _nan_to_none(f), status, ncp])
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    expanded = expand_models(rows, spec_rows)
-    return expanded.groupBy(*keys, "config_name").applyInPandas(run, schema)
+    expanded = spread(expand_tasks(rows, groups), [*keys, "task"])
+    return expanded.groupBy(*keys, "task").applyInPandas(run, schema)
 
 
 def fit_schema(key_fields) -> T.StructType:
@@ -297,8 +335,8 @@ def fit_models(rows: DataFrame, keys: Sequence[str], spec_rows: Sequence[dict])
             fit["n_train"], fit["status"], _to_date(days[0]), _to_date(days[-1])]
         return pd.DataFrame([row], columns=schema.fieldNames())
 
-    return expand_models(rows, spec_rows).groupBy(*keys, "config_name").applyInPandas(
-        run, schema)
+    expanded = spread(expand_models(rows, spec_rows), [*keys, "config_name"])
+    return expanded.groupBy(*keys, "config_name").applyInPandas(run, schema)
 
 
 # ---------------------------------------------------------------- forecasts from fits
@@ -427,4 +465,4 @@ def recursive_lag_forecast(rows: DataFrame, keys: Sequence[str],
             out.append(row)
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return spread(rows, keys).groupBy(*keys).applyInPandas(run, schema)

@@ -155,25 +155,32 @@ def _residualize(B: np.ndarray, M: np.ndarray) -> np.ndarray:
     return M - B @ coef
 
 
-def _lasso(X: np.ndarray, y: np.ndarray, lam: float, max_sweeps: int = 2000,
-           tol: float = 1e-9) -> np.ndarray:
-    """Coordinate descent for (1/2n)||y - Xb||² + lam·||b||₁ on a precomputed Gram."""
+def _lasso(X: np.ndarray, y: np.ndarray, lam: float, max_iter: int = 800,
+           tol: float = 1e-6) -> np.ndarray:
+    """(1/2n)||y - Xb||² + lam·||b||₁ by accelerated proximal gradient (FISTA) on the
+    Gram matrix: each iteration is one small matrix-vector product."""
     n, p = X.shape
     G = X.T @ X / n
     c = X.T @ y / n
+    L = float(np.linalg.eigvalsh(G)[-1]) if p else 0.0
+    if L <= 0:
+        return np.zeros(p)
     b = np.zeros(p)
-    diag = np.diag(G).copy()
-    for _ in range(max_sweeps):
-        delta = 0.0
-        for j in range(p):
-            if diag[j] <= 0:
-                continue
-            rho = c[j] - G[j] @ b + diag[j] * b[j]
-            new = np.sign(rho) * max(abs(rho) - lam, 0.0) / diag[j]
-            delta = max(delta, abs(new - b[j]))
-            b[j] = new
-        if delta < tol:
+    z = b.copy()
+    step = 1.0 / L
+    q = 1.0
+    shrink = step * lam
+    sc = step * c
+    A = np.eye(p) - step * G
+    for i in range(max_iter):
+        g = A @ z + sc
+        nb = np.sign(g) * np.maximum(np.abs(g) - shrink, 0.0)
+        nq = (1.0 + math.sqrt(1.0 + 4.0 * q * q)) / 2.0
+        z = nb + ((q - 1.0) / nq) * (nb - b)
+        if i % 10 == 9 and np.abs(nb - b).max() <= tol * (1.0 + np.abs(nb).max()):
+            b = nb
             break
+        b, q = nb, nq
     return b
 
 

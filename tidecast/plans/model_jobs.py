@@ -66,8 +66,10 @@ def lagged_interval_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changepoint_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
+    from tidecast.plans.selection_jobs import backtest_presets
+
     spec_rows = specs.refuse_invalid(t.model_specs, CHANGEPOINT_FREE_PRESETS)
-    fc = fitting.backtest(store_model_input(t), KEYS, spec_rows)
+    fc = backtest_presets(t, store_masked(t), KEYS, spec_rows)
     means = scoring.mean_fold_metrics(fc, KEYS, metrics=("test_MAPE", "test_RMSE"))
     return means.select(*KEYS, "config_name", "test_MAPE", "test_RMSE", "n_folds", "n_complete")
 

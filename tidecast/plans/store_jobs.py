@@ -174,3 +174,8 @@ def trend_backtest_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = trend.rolling_trend_forecasts(masked, keys)
     means = scoring.mean_fold_metrics(fc, keys, metrics=("test_MAPE", "test_RMSE"))
     return means.select(*keys, "test_MAPE", "test_RMSE", "n_folds")
+
+
+def late_posting_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return extract.late_posting_restatements(t.daily_sales, t.fiscal_calendar)

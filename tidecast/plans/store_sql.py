@@ -322,3 +322,15 @@ LEFT JOIN articles a ON regexp_full_match(d.scan_code, '[0-9]{1,38}')
                     AND CAST(a.scan_code AS DECIMAL(38,0)) = TRY_CAST(d.scan_code AS DECIMAL(38,0))
 LEFT JOIN merch_hierarchy h ON a.leaf_code = h.leaf_code
 LEFT JOIN sites s ON d.site_num = s.site_num"""
+
+LATE_POSTING_RESTATEMENTS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (post_id) post_id, sale_date, site_num, amount, posted_at FROM daily_sales)
+SELECT l.site_num, c.week_end,
+  CAST(SUM(l.amount) FILTER (WHERE l.posted_at < CAST(c.week_end + 3 AS TIMESTAMP)) AS DOUBLE) AS first_sales,
+  CAST(SUM(l.amount) AS DOUBLE) AS final_sales,
+  COUNT(*) FILTER (WHERE l.posted_at >= CAST(c.week_end + 3 AS TIMESTAMP)) AS n_late,
+  MAX(l.posted_at) AS last_posted
+FROM lines l JOIN fiscal_calendar c ON l.sale_date = c.cal_date
+WHERE c.cal_year > 2017 AND c.week_end < DATE '2022-01-22'
+GROUP BY l.site_num, c.week_end
+HAVING COUNT(*) FILTER (WHERE l.posted_at >= CAST(c.week_end + 3 AS TIMESTAMP)) > 0"""
