@@ -466,3 +466,43 @@ def recursive_lag_forecast(rows: DataFrame, keys: Sequence[str],
         return pd.DataFrame(out, columns=schema.fieldNames())
 
     return spread(rows, keys).groupBy(*keys).applyInPandas(run, schema)
+
+
+def changepoints_by_fold(rows: DataFrame, keys: Sequence[str], spec_rows: Sequence[dict],
+                         horizon: int = HORIZON, step: int = STEP, min_train: int = MIN_TRAIN,
+                         max_splits: int = MAX_SPLITS) -> DataFrame:
+    """Changepoint dates per series, changepoint preset and fold, searched on each fold's
+    training rows only. Presets with equal changepoint settings share one search."""
+    keys = list(keys)
+    groups = task_groups([s for s in spec_rows if s.get("changepoints")])
+    schema = T.StructType([rows.schema[k] for k in keys] + [
+        T.StructField("config_name", T.StringType()),
+        T.StructField("split_num", T.IntegerType()),
+        T.StructField("train_end_date", T.DateType()),
+        T.StructField("changepoints", T.ArrayType(T.DateType())),
+        T.StructField("n_changepoints", T.IntegerType()),
+    ])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, days, y, _ = _sorted_group(pdf)
+        n = len(pdf)
+        n_folds = 0 if n - horizon < min_train else min(max_splits,
+                                                        (n - horizon - min_train) // step + 1)
+        key_vals = [pdf[k].iloc[0] for k in keys]
+        out = []
+        members = groups[pdf["task"].iloc[0]]
+        cp = members[0]["changepoints"]
+        for split in range(n_folds):
+            n_tr = n - horizon - step * (n_folds - 1 - split)
+            found = K.detect_changepoints(days[:n_tr], y[:n_tr], int(days[0]),
+                                          int(days[n_tr - 1]), cp["strength"],
+                                          cp["every_days"], cp["end_gap_days"],
+                                          cp.get("yearly_order") or 15, cp.get("change_days"))
+            dates = [_to_date(d) for d in found]
+            for spec in members:
+                out.append(key_vals + [spec["config_name"], split, _to_date(days[n_tr - 1]),
+                                       dates, len(dates)])
+        return pd.DataFrame(out, columns=schema.fieldNames())
+
+    expanded = spread(expand_tasks(rows, groups), [*keys, "task"])
+    return expanded.groupBy(*keys, "task").applyInPandas(run, schema)

@@ -128,11 +128,10 @@ def seasonality_change_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changepoint_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changepoint dates per store and fold under each changepoint preset."""
+    """Changepoint dates per store, changepoint preset and fold (horizon 12 folds),
+    searched net of growth and yearly seasonality on the fold's masked training weeks."""
     t = load_tables(spark, data_dir)
     chosen = specs.chosen_specs(t.model_specs).filter(F.col("changepoints").isNotNull())
     spec_rows = specs.collect_specs(chosen)
-    fc = fitting.backtest(store_model_input(t), KEYS, spec_rows)
-    return (fc.filter(F.col("forecast_step") == 1)
-            .select(*KEYS, "config_name", "split_num", "train_end_date", "n_changepoints",
-                    "status"))
+    rows = fitting.model_input(store_masked(t), KEYS, None)
+    return fitting.changepoints_by_fold(rows, KEYS, spec_rows)
