@@ -50,3 +50,12 @@ def test_repeated_week_is_an_error(spark):
         "site_num string, week_end date, sales double")
     with pytest.raises(Exception, match="repeated or non-Saturday"):
         series.regular_weekly_grid(df, ["site_num"]).collect()
+
+
+@pytest.mark.parametrize("name", ["sales_input_validation", "csv_series_load"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_data_jobs_match_sql(spark, request, name, folder):
+    from tidecast.plans import data_sql
+    data_dir = request.getfixturevalue(folder)
+    df = getattr(data_jobs, name)(spark, data_dir)
+    assert_matches(df, getattr(data_sql, name.upper() + "_SQL"), data_dir)

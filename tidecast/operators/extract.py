@@ -8,7 +8,10 @@ scan. Dimension sides are filtered first and joined by broadcast after a row cou
 after the broadcast joins and filters, on ``post_id`` plus whatever the joins can multiply
 (the article leaf): the one full shuffle of the fact then carries only qualifying rows.
 Weekly sums use partial aggregation, so a hot store or article never lands whole in one
-task.
+task. Because copies are identical in every column, deduplication is a ``distinct`` over
+the few columns kept: a hash aggregate keyed on those columns, which also drops copies
+map-side before the shuffle (``dropDuplicates`` on the id alone would need ``first`` over
+string columns and fall back to sorting the fact twice).
 """
 
 from __future__ import annotations
@@ -78,7 +81,7 @@ def weekly_site_sales(sales: DataFrame, calendar: DataFrame, as_of=DEFAULT_AS_OF
 
     No store, article or hierarchy filter: unknown store numbers form their own series.
     ``sales`` is the sum of non-NULL amounts as double, NULL when all are NULL."""
-    lines = calendar_lines(sales, calendar, as_of, after_year).dropDuplicates(["post_id"])
+    lines = calendar_lines(sales, calendar, as_of, after_year).distinct()
     return (lines.groupBy("site_num", "week_end")
             .agg(F.sum("amount").cast("double").alias("sales")))
 
@@ -145,7 +148,7 @@ def _segment_lines(tables, as_of, rules, excluded, hierarchy_filter: Column | No
     joined = lines.join(leaves, lines["code_value"] == leaves["scan_code"]).drop(
         leaves["scan_code"])
     joined = joined.join(broadcast_if_small(stores), "site_num")
-    return joined.dropDuplicates(["post_id", "leaf_code"])
+    return joined.drop("scan_code", "code_value").distinct()
 
 
 def weekly_sales_extract(tables, as_of=DEFAULT_AS_OF, level2: str = "Grocery",
@@ -272,8 +275,7 @@ def flag_sales_defects(tables) -> DataFrame:
     ``reason`` (NULL for a clean line)."""
     sales = tables.daily_sales
     cols = [c for c in sales.columns if c != "post_id"]
-    lines = (sales.groupBy("post_id")
-             .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in cols]))
+    lines = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies"))
     codes = broadcast_if_small(tables.articles.select(
         F.col("scan_code").cast("decimal(38,0)").alias("a_code")).distinct())
     stores = broadcast_if_small(tables.sites.groupBy("site_num").agg(
@@ -347,7 +349,7 @@ def late_posting_restatements(sales: DataFrame, calendar: DataFrame, as_of=DEFAU
     ``close_days``): sales of on-time lines, final sales and the late lines."""
     lines = calendar_lines(sales, calendar, as_of, after_year,
                            columns=("post_id", "site_num", "amount", "posted_at"))
-    lines = lines.dropDuplicates(["post_id"])
+    lines = lines.distinct()
     closes = F.date_add("week_end", close_days).cast("timestamp_ntz")
     on_time = F.col("posted_at") < closes
     out = (lines.groupBy("site_num", "week_end")

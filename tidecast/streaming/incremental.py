@@ -65,7 +65,7 @@ def merge_run(spark: SparkSession, sales: DataFrame, calendar: DataFrame, store_
         window = window & (F.col("posted_at") >= F.lit(as_timestamp(lower)).cast("timestamp_ntz"))
     lines = (sales.filter(window)
              .select("post_id", "sale_date", "site_num", "amount", "posted_at")
-             .dropDuplicates(["post_id"])
+             .distinct()
              .withColumn("sale_month", F.trunc("sale_date", "month")))
     seen = _read_or_none(spark, f"{store_dir}/seen")
     if seen is not None and prev_run is not None:
