@@ -30,8 +30,10 @@ def with_time(masked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _r2(y: str = "y", t: str = "t") -> Column:
-    """1 - RSS/TSS of the straight line, NULL when y is constant or the fit is undefined."""
-    return F.when((F.var_pop(y) > 0) & (F.var_pop(t) > 0), F.pow(F.corr(t, y), 2))
+    """1 - RSS/TSS of the straight line (Sxy²/(Sxx·Syy)), NULL when y is constant or the
+    fit is undefined. try_divide keeps a zero variance from raising under ANSI mode."""
+    sxx, syy, sxy = F.regr_sxx(y, t), F.regr_syy(y, t), F.regr_sxy(y, t)
+    return F.when((sxx > 0) & (syy > 0), F.try_divide(sxy * sxy, sxx * syy))
 
 
 def trend_fit(masked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,11 +144,12 @@ def coefficient_summary(masked: DataFrame, keys: Sequence[str], split_num: int =
               F.regr_count("y", "t").alias("n"), F.regr_sxx("y", "t").alias("sxx"),
               F.regr_syy("y", "t").alias("syy"), F.regr_sxy("y", "t").alias("sxy"),
               F.regr_avgx("y", "t").alias("mean_t"), _r2().alias("r2")))
-    rss = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    s2 = F.when(F.col("n") > 2, rss / (F.col("n") - 2))
-    se_b = F.sqrt(s2 / F.col("sxx"))
-    se_a = F.sqrt(s2 * (F.lit(1.0) / F.col("n")
-                        + F.col("mean_t") * F.col("mean_t") / F.col("sxx")))
+    rss = F.greatest(F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")),
+                     F.lit(0.0))
+    s2 = F.when(F.col("n") > 2, F.try_divide(rss, F.col("n") - 2))
+    se_b = F.sqrt(F.try_divide(s2, F.col("sxx")))
+    se_a = F.sqrt(s2 * (F.try_divide(F.lit(1.0), F.col("n"))
+                        + F.try_divide(F.col("mean_t") * F.col("mean_t"), F.col("sxx"))))
     s = s.select(*keys, "r2", F.col("n").cast("int").alias("n_train"), F.explode(F.array(
         F.struct(F.lit("intercept").alias("term"), F.col("a").alias("estimate"),
                  se_a.alias("std_error")),

@@ -193,14 +193,15 @@ FROM fc JOIN resid USING (site_num)"""
 COEFFICIENT_SUMMARY_SQL = _with(_STORE_SERIES, """
 tr AS (
   SELECT t.site_num, regr_intercept(t.y, t.t) AS a, regr_slope(t.y, t.t) AS b,
-    regr_count(t.y, t.t) AS n, regr_sxx(t.y, t.t) AS sxx, regr_syy(t.y, t.t) AS syy,
+    CAST(regr_count(t.y, t.t) AS BIGINT) AS n, regr_sxx(t.y, t.t) AS sxx, regr_syy(t.y, t.t) AS syy,
     regr_sxy(t.y, t.t) AS sxy, regr_avgx(t.y, t.t) AS mx,
     CASE WHEN var_pop(t.y) > 0 THEN power(corr(t.y, t.t), 2) END AS r2
   FROM folds f JOIN timed t ON t.site_num = f.site_num AND t.pos < f.n_train
   WHERE f.split_num = 12 GROUP BY t.site_num),
 se AS (
-  SELECT *, SQRT((syy - sxy * sxy / sxx) / (n - 2) / sxx) AS se_b,
-         SQRT((syy - sxy * sxy / sxx) / (n - 2) * (1.0 / n + mx * mx / sxx)) AS se_a FROM tr)""") + """
+  SELECT *, CASE WHEN n > 2 THEN SQRT(GREATEST(syy - sxy * sxy / sxx, 0) / (n - 2) / sxx) END AS se_b,
+         CASE WHEN n > 2 THEN SQRT(GREATEST(syy - sxy * sxy / sxx, 0) / (n - 2) * (1.0 / n + mx * mx / sxx)) END AS se_a
+  FROM tr)""") + """
 SELECT site_num, 12 AS split_num, 'intercept' AS term, a AS estimate, se_a AS std_error,
        CASE WHEN se_a <> 0 THEN a / se_a END AS t_value, r2, CAST(n AS INTEGER) AS n_train FROM se
 UNION ALL
