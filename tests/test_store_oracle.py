@@ -59,3 +59,10 @@ def test_data_jobs_match_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(data_jobs, name)(spark, data_dir)
     assert_matches(df, getattr(data_sql, name.upper() + "_SQL"), data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_group_backtest_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    df = store_jobs.trend_backtest_by_group(spark, data_dir)
+    assert_matches(df, store_sql.TREND_BACKTEST_BY_GROUP_SQL, data_dir)

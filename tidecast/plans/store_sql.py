@@ -4,13 +4,17 @@ jobs with these. Defaults match the jobs: as_of 2022-01-16, horizon 12, step 3,
 min_train 128, max_splits 18."""
 
 # Store series: each post_id once, calendar year after 2017, weeks before 2022-01-22.
-_STORE_SERIES = """
+_STORE_LINES = """
 lines AS (SELECT DISTINCT ON (post_id) post_id, sale_date, site_num, amount FROM daily_sales),
 store_series AS (
   SELECT l.site_num, c.week_end, CAST(SUM(l.amount) AS DOUBLE) AS sales
   FROM lines l JOIN fiscal_calendar c ON l.sale_date = c.cal_date
   WHERE c.cal_year > 2017 AND c.week_end < DATE '2022-01-22'
-  GROUP BY l.site_num, c.week_end),
+  GROUP BY l.site_num, c.week_end)"""
+
+# From a weekly series keyed by site_num (CTE store_series) to the regular grid, masking,
+# folds, per-fold straight-line fits, floored rolling forecasts and whole-series fits.
+_SERIES_CHAIN = """
 bounds AS (
   SELECT site_num, MIN(week_end) AS first_week, MAX(week_end) AS last_week
   FROM store_series GROUP BY site_num),
@@ -70,6 +74,8 @@ trend_fits AS (
   FROM timed GROUP BY site_num)
 """
 
+_STORE_SERIES = _STORE_LINES + ",\n" + _SERIES_CHAIN
+
 _FOLD_METRICS = """
 fold_metrics AS (
   SELECT site_num, config_name, split_num,
@@ -335,3 +341,17 @@ FROM lines l JOIN fiscal_calendar c ON l.sale_date = c.cal_date
 WHERE c.cal_year > 2017 AND c.week_end < DATE '2022-01-22'
 GROUP BY l.site_num, c.week_end
 HAVING COUNT(*) FILTER (WHERE l.posted_at >= CAST(c.week_end + 3 AS TIMESTAMP)) > 0"""
+
+
+# Customer-group series: the extract's qualifying lines without its level2 and
+# customer_group filters, summed per customer_group and week.
+_GROUP_SERIES = """
+store_series AS (
+  SELECT customer_group, week_end, CAST(SUM(amount) AS DOUBLE) AS sales
+  FROM seg GROUP BY customer_group, week_end)"""
+
+TREND_BACKTEST_BY_GROUP_SQL = _with(
+    _SEGMENT_LINES, _GROUP_SERIES,
+    _SERIES_CHAIN.replace("site_num", "customer_group"),
+    _FOLD_METRICS.replace("site_num", "customer_group"),
+) + "\nSELECT customer_group, test_MAPE, test_RMSE, n_folds FROM mean_metrics"
