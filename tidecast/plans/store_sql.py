@@ -355,3 +355,45 @@ TREND_BACKTEST_BY_GROUP_SQL = _with(
     _SERIES_CHAIN.replace("site_num", "customer_group"),
     _FOLD_METRICS.replace("site_num", "customer_group"),
 ) + "\nSELECT customer_group, test_MAPE, test_RMSE, n_folds FROM mean_metrics"
+
+# Segment series for the selection jobs, one per (level3, customer_group), carried through
+# the series chain as one struct key.
+_SEGMENT_KEYED = """
+store_series AS (
+  SELECT {'level3': level3, 'customer_group': customer_group} AS skey, week_end,
+         CAST(SUM(amount) AS DOUBLE) AS sales
+  FROM seg WHERE level3 IS NOT NULL GROUP BY level3, customer_group, week_end)"""
+
+_SEGMENT_BACKTEST = (_SEGMENT_LINES, _SEGMENT_KEYED, _SERIES_CHAIN.replace("site_num", "skey"),
+                     _FOLD_METRICS.replace("site_num", "skey"))
+
+MODEL_SELECTION_RUN_SQL = _with(*_SEGMENT_BACKTEST) + """
+SELECT skey.level3 AS level3, skey.customer_group AS customer_group, config_name, metric, score,
+       selected_on FROM winners"""
+
+REFIT_FORECAST_RUN_SQL = _with(*_SEGMENT_BACKTEST) + """
+SELECT f.skey.level3 AS level3, f.skey.customer_group AS customer_group, w.config_name,
+  DATE '2022-01-16' AS run_date, CAST(s.step AS INTEGER) AS forecast_step,
+  CAST(f.last_week + 7 * s.step AS DATE) AS ts,
+  GREATEST(0.0, f.a + f.b * date_diff('day', f.first_week, CAST(f.last_week + 7 * s.step AS DATE)) / 365.25) AS forecast
+FROM trend_fits f JOIN winners w USING (skey),
+     LATERAL (SELECT CAST(UNNEST(range(1, 13)) AS INTEGER) AS step) s
+WHERE f.n_train >= 2 AND f.b IS NOT NULL"""
+
+WINNER_ERROR_REPORTS_SQL = _with(*_SEGMENT_BACKTEST, _PERIOD_SUMS.replace("site_num", "skey")) + """,
+horizon AS (
+  SELECT skey, split_num,
+    SUM(actual) FILTER (WHERE actual IS NOT NULL AND forecast IS NOT NULL) AS a_sum,
+    SUM(forecast) FILTER (WHERE actual IS NOT NULL AND forecast IS NOT NULL) AS f_sum,
+    COUNT(*) FILTER (WHERE actual IS NOT NULL AND forecast IS NOT NULL) AS n
+  FROM errors GROUP BY ALL),
+periods AS (
+  SELECT skey, train_end_date, split_num, """ + ", ".join(
+    [f"MAX(a_sum - f_sum) FILTER (WHERE period = {k}) AS e_{k}" for k in range(1, 4)]
+    + [f"MAX(CASE WHEN n > 0 AND a_sum <> 0 THEN (a_sum - f_sum) / a_sum END) FILTER (WHERE period = {k}) AS pe_{k}" for k in range(1, 4)]
+) + """
+  FROM period_sums GROUP BY skey, train_end_date, split_num)
+SELECT p.skey.level3 AS level3, p.skey.customer_group AS customer_group, p.split_num,
+  p.train_end_date, e_1, e_2, e_3, pe_1, pe_2, pe_3, h.a_sum - h.f_sum AS e,
+  CASE WHEN h.n > 0 AND h.a_sum <> 0 THEN (h.a_sum - h.f_sum) / h.a_sum END AS pe
+FROM periods p JOIN horizon h USING (skey, split_num)"""
