@@ -256,7 +256,6 @@ def partial_reselection_merge(spark: SparkSession, data_dir: str,
     keys = SEGMENT_KEYS
     tables = load_tables(spark, data_dir)
     flags = reselection_check(spark, data_dir, as_of, stored_on)
-    stored = flags.select(*keys, "config_name", "score")
     stored = spark.read.parquet(f"{selection_dir(spark, data_dir, DEFAULT_PRESETS)}/winners")
     stored = stored.filter(F.col("selection_year") == as_date(stored_on).year).select(
         *keys, "config_name", "metric", "score", "selected_on")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the store-level jobs, stating each result as a
+"""Reference SQL (DuckDB dialect) for the store-level and segment selection jobs, stating each result as a
 plain query over the tables registered under their own names. Tests compare the Spark
 jobs with these. Defaults match the jobs: as_of 2022-01-16, horizon 12, step 3,
 min_train 128, max_splits 18."""
@@ -397,3 +397,58 @@ SELECT p.skey.level3 AS level3, p.skey.customer_group AS customer_group, p.split
   p.train_end_date, e_1, e_2, e_3, pe_1, pe_2, pe_3, h.a_sum - h.f_sum AS e,
   CASE WHEN h.n > 0 AND h.a_sum <> 0 THEN (h.a_sum - h.f_sum) / h.a_sum END AS pe
 FROM periods p JOIN horizon h USING (skey, split_num)"""
+
+
+
+def _segment_backtest_at(as_of: str, week_cut: str, select: str) -> str:
+    """A subquery over the segment backtest at another selection date: ``as_of`` decides
+    eligible sites and selected_on, ``week_cut`` ends as_of's fiscal week (weeks before it
+    count). Its CTEs are scoped inside the subquery, so several dates can share a statement."""
+    parts = [p.replace("DATE '2022-01-16'", f"DATE '{as_of}'").replace(
+        "DATE '2022-01-22'", f"DATE '{week_cut}'") for p in _SEGMENT_BACKTEST]
+    return "(" + _with(*parts) + "\n" + select + ")"
+
+
+# Monitoring inputs: winners selected on 2021-01-17 (weeks to 2021-01-16), refit on the whole
+# series then, forecasts for twelve weeks, and the segment's weekly sales known by 2022-01-16.
+_MONITOR = """
+sel_old AS """ + _segment_backtest_at("2021-01-17", "2021-01-23", "SELECT * FROM winners") + """,
+fits_old AS """ + _segment_backtest_at("2021-01-17", "2021-01-23", "SELECT * FROM trend_fits") + """,
+published AS (
+  SELECT f.skey, CAST(f.last_week + 7 * s.step AS DATE) AS ts,
+    GREATEST(0.0, f.a + f.b * date_diff('day', f.first_week, CAST(f.last_week + 7 * s.step AS DATE)) / 365.25) AS forecast
+  FROM fits_old f JOIN sel_old w USING (skey),
+       LATERAL (SELECT CAST(UNNEST(range(1, 13)) AS INTEGER) AS step) s
+  WHERE f.n_train >= 2 AND f.b IS NOT NULL),
+actuals AS (""" + _with(_SEGMENT_LINES) + """
+  SELECT {'level3': level3, 'customer_group': customer_group} AS skey, week_end,
+         CAST(SUM(amount) AS DOUBLE) AS actual
+  FROM seg WHERE level3 IS NOT NULL GROUP BY level3, customer_group, week_end),
+monitor AS (
+  SELECT p.skey, p.ts, p.forecast, a.actual,
+         CASE WHEN a.actual <> 0 THEN ABS(a.actual - p.forecast) / ABS(a.actual) END AS ape
+  FROM published p LEFT JOIN actuals a ON a.skey = p.skey AND a.week_end = p.ts),
+flags AS (
+  SELECT w.skey, w.config_name, w.metric, w.score, w.selected_on, r.recent_MAPE,
+    date_diff('day', w.selected_on, DATE '2022-01-16') > 365 AS too_old,
+    COALESCE(r.recent_MAPE > 1.5 * w.score, FALSE) AS degraded
+  FROM sel_old w
+  LEFT JOIN (SELECT skey, 100 * AVG(ape) AS recent_MAPE FROM monitor GROUP BY skey) r USING (skey))"""
+
+FORECAST_ACCURACY_MONITOR_SQL = _with(_MONITOR) + """
+SELECT skey.level3 AS level3, skey.customer_group AS customer_group, ts, forecast, actual, ape
+FROM monitor"""
+
+RESELECTION_CHECK_SQL = _with(_MONITOR) + """
+SELECT skey.level3 AS level3, skey.customer_group AS customer_group, config_name, score,
+       recent_MAPE, too_old, degraded, too_old OR degraded AS reselect
+FROM flags"""
+
+PARTIAL_RESELECTION_MERGE_SQL = _with(_MONITOR, """
+sel_new AS """ + _segment_backtest_at("2022-01-16", "2022-01-22", "SELECT * FROM winners")) + """
+SELECT f.skey.level3 AS level3, f.skey.customer_group AS customer_group,
+  CASE WHEN n.skey IS NOT NULL AND (f.too_old OR f.degraded) THEN n.config_name ELSE f.config_name END AS config_name,
+  CASE WHEN n.skey IS NOT NULL AND (f.too_old OR f.degraded) THEN n.metric ELSE f.metric END AS metric,
+  CASE WHEN n.skey IS NOT NULL AND (f.too_old OR f.degraded) THEN n.score ELSE f.score END AS score,
+  CASE WHEN n.skey IS NOT NULL AND (f.too_old OR f.degraded) THEN n.selected_on ELSE f.selected_on END AS selected_on
+FROM flags f LEFT JOIN sel_new n USING (skey)"""
