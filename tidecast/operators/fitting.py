@@ -86,8 +86,10 @@ class Design:
     """Terms of one spec on one series: base terms, events, hinges, seasonal blocks, lag."""
 
     def __init__(self, spec: dict, days: np.ndarray, events, first_day: int,
-                 yearly_order: int | None = None, lag_values: np.ndarray | None = None):
+                 yearly_order: int | None = None, lag_values: np.ndarray | None = None,
+                 cache: dict | None = None):
         self.spec = spec
+        self.cache = {} if cache is None else cache
         self.days = days
         self.events = events
         self.first_day = first_day
@@ -102,7 +104,10 @@ class Design:
         for order, period, prefix in ((self.yearly_order, K.DAYS_PER_YEAR, ""),
                                       (spec.get("quarterly_order") or 0, K.DAYS_PER_YEAR / 4, "q"),
                                       (spec.get("monthly_order") or 0, K.DAYS_PER_YEAR / 12, "m")):
-            block, bnames = K.fourier_block(days, order, period)
+            memo = ("fourier", order, period)
+            if memo not in self.cache:
+                self.cache[memo] = K.fourier_block(days, order, period)
+            block, bnames = self.cache[memo]
             cols.append(block)
             names += [prefix + n for n in bnames]
         if spec.get("use_events"):
@@ -162,12 +167,13 @@ def fit_span(spec: dict, days: np.ndarray, y: np.ndarray, events, first_day: int
              n_train: int, yearly_order: int | None = None, detect: bool = True,
              found: dict | None = None):
     """Fit ``spec`` on the first ``n_train`` rows; returns a dict with the design, kept
-    columns, coefficients and status. ``found`` caches changepoint searches by settings
-    and training length, for models that share them."""
+    columns, coefficients and status. ``found`` is a per-task cache (one series, so one
+    ``days``): changepoint searches by settings and training length, for models that
+    share them, and seasonal blocks, which every fold and model reuses."""
     orders = spec.get("lag_orders")
     lag_vals = K.lag_means(np.where(np.arange(len(y)) < n_train, y, np.nan), orders) \
         if orders else None
-    design = Design(spec, days, events, first_day, yearly_order, lag_vals)
+    design = Design(spec, days, events, first_day, yearly_order, lag_vals, found)
     train = np.zeros(len(days), dtype=bool)
     train[:n_train] = True
     usable = train & ~np.isnan(y)

@@ -61,19 +61,31 @@ def segment_block(days: np.ndarray, first_day: int, change_days: int, order: int
 
 def keep_varying(X: np.ndarray, names: list[str], rows: np.ndarray, protect=("intercept",)):
     """Indices of columns not constant on ``rows`` (protected names always kept)."""
-    keep = []
-    for j, n in enumerate(names):
-        col = X[rows, j]
-        if n in protect or (len(col) > 0 and np.ptp(col) > 0):
-            keep.append(j)
-    return keep
+    sub = X[rows]
+    varies = (sub.max(axis=0) - sub.min(axis=0) > 0) if len(sub) else np.zeros(len(names), bool)
+    return [j for j, n in enumerate(names) if n in protect or varies[j]]
 
 
 # ---------------------------------------------------------------- solvers
 
 def ols(X: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Minimum-norm least-squares coefficients (SVD)."""
-    return np.linalg.lstsq(X, y, rcond=None)[0]
+    """Minimum-norm least-squares coefficients.
+
+    Solved through the eigendecomposition of the Gram matrix X'X, dropping directions whose
+    eigenvalue is below 1e-12 of the largest (exactly collinear columns, such as two events
+    that always fall in the same week). For designs of a few hundred rows and a few dozen
+    columns this is several times faster than an SVD of X."""
+    n, p = X.shape
+    if p == 0 or n == 0:
+        return np.zeros(p)
+    G = X.T @ X
+    lam, V = np.linalg.eigh(G)
+    top = lam[-1]
+    if not np.isfinite(top) or top <= 0:
+        return np.linalg.lstsq(X, y, rcond=None)[0]
+    keep = lam > top * 1e-12
+    Vk = V[:, keep]
+    return Vk @ ((Vk.T @ (X.T @ y)) / lam[keep])
 
 
 def ridge(X: np.ndarray, y: np.ndarray, alphas: np.ndarray = RIDGE_ALPHAS):
@@ -128,7 +140,7 @@ def gamma_glm(X: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e
         w = mu * mu
         z = eta - (y - mu) / (mu * mu)
         sw = np.sqrt(w)
-        target = np.linalg.lstsq(X * sw[:, None], z * sw, rcond=None)[0]
+        target = ols(X * sw[:, None], z * sw)
         step = 1.0
         while True:
             cand = beta + step * (target - beta)

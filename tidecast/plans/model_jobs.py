@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import features, fitting, scoring, specs
 from tidecast.plans.store_jobs import KEYS, store_grid, store_masked, store_series
 from tidecast.sources.tables import load_tables
+from tidecast.sources.sinks import staged
 
 # Whole-history fits of the three model families on growth, yearly seasonality and events.
 OLS_SPEC = {"config_name": "ols", "algorithm": "ols", "yearly_order": 15,
@@ -69,7 +70,8 @@ def changepoint_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidecast.plans.selection_jobs import backtest_presets
 
     spec_rows = specs.refuse_invalid(t.model_specs, CHANGEPOINT_FREE_PRESETS)
-    fc = backtest_presets(t, store_masked(t), KEYS, spec_rows)
+    masked = staged(store_masked(t), "changepoint_free_backtest")
+    fc = backtest_presets(t, masked, KEYS, spec_rows)
     means = scoring.mean_fold_metrics(fc, KEYS, metrics=("test_MAPE", "test_RMSE"))
     return means.select(*KEYS, "config_name", "test_MAPE", "test_RMSE", "n_folds", "n_complete")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.columns import as_date, floor_at
 from tidecast.operators import extract, features, fitting, reports, scoring, series, specs, trend
-from tidecast.sources.sinks import results_root, write_partitions, write_table
+from tidecast.sources.sinks import results_root, staged, write_partitions, write_table
 from tidecast.sources.tables import load_tables
 from tidecast.streaming import weekly as streaming_weekly
 import uuid
@@ -63,7 +63,8 @@ def run_model_selection(spark: SparkSession, tables, out_dir: str, as_of=DEFAULT
                         masked: DataFrame | None = None, horizon: int = 12) -> DataFrame:
     """Phase one: backtest the presets on every series and store each series' winner.
 
-    Writes ``status`` (every series, short ones included), ``rolling_forecasts``,
+    Writes the masked ``series``, ``status`` (every series, short ones included),
+    ``rolling_forecasts``,
     ``fold_metrics`` and a winners snapshot into a fresh run folder, and the winners into
     ``winners`` partitioned by selection year (a rerun replaces that year). Returns the
     winners of this run; their folder is in the ``run_dir`` attribute-free second value
@@ -85,6 +86,10 @@ def run_model_selection_with_dir(spark: SparkSession, tables, out_dir: str,
     if masked is None:
         masked = segment_masked(tables, day)
     run = f"{out_dir}/runs/{day.isoformat()}-{uuid.uuid4().hex}"
+    # The masked series is written once: the status, the backtest and a later refit read it
+    # instead of scanning the sales lines again.
+    write_table(masked, f"{run}/series")
+    masked = spark.read.parquet(f"{run}/series")
     status = series.series_coverage_status(
         masked, masked.select(*keys, "week_end", F.col("y").isNull().alias("is_gap")), keys,
         horizon)
@@ -180,10 +185,11 @@ def refit_forecast_run(spark: SparkSession, data_dir: str, run_date=DEFAULT_AS_O
                        presets: Sequence[str] = DEFAULT_PRESETS) -> DataFrame:
     tables = load_tables(spark, data_dir)
     day = as_date(run_date)
-    winners = run_model_selection(spark, tables, selection_dir(spark, data_dir, presets), day,
-                                  presets)
+    winners, run = run_model_selection_with_dir(
+        spark, tables, selection_dir(spark, data_dir, presets), day, presets)
     out = f"{results_root(spark, data_dir)}/refit_{'_'.join(sorted(presets))}"
-    return run_refit_forecast(spark, tables, winners, segment_masked(tables, day), out, day)
+    return run_refit_forecast(spark, tables, winners, spark.read.parquet(f"{run}/series"), out,
+                              day)
 
 
 def winner_error_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -242,10 +248,11 @@ def reselection_check(spark: SparkSession, data_dir: str, check_date=DEFAULT_AS_
     the backtest score."""
     tables = load_tables(spark, data_dir)
     day = as_date(selected_on)
-    winners = run_model_selection(spark, tables, selection_dir(spark, data_dir, DEFAULT_PRESETS),
-                                  day)
+    winners, run = run_model_selection_with_dir(
+        spark, tables, selection_dir(spark, data_dir, DEFAULT_PRESETS), day)
     out = f"{results_root(spark, data_dir)}/refit_{'_'.join(DEFAULT_PRESETS)}"
-    forecasts = run_refit_forecast(spark, tables, winners, segment_masked(tables, day), out, day)
+    forecasts = run_refit_forecast(spark, tables, winners, spark.read.parquet(f"{run}/series"),
+                                   out, day)
     monitor = forecast_accuracy_monitor(spark, data_dir, day, check_date, forecasts)
     return reselection_flags(winners, monitor, check_date, SEGMENT_KEYS)
 
@@ -275,7 +282,8 @@ def all_presets_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics per series and preset."""
     tables = load_tables(spark, data_dir)
     spec_rows = specs.refuse_invalid(tables.model_specs, SELECTION_PRESETS)
-    fc = backtest_presets(tables, segment_masked(tables), SEGMENT_KEYS, spec_rows)
+    masked = staged(segment_masked(tables), "all_presets_backtest")
+    fc = backtest_presets(tables, masked, SEGMENT_KEYS, spec_rows)
     return scoring.mean_fold_metrics(fc, SEGMENT_KEYS)
 
 
