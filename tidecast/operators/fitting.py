@@ -73,10 +73,10 @@ def spread(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Hash-partition fit tasks explicitly. Fit input is small in bytes but heavy in CPU;
     an explicit partition count keeps adaptive execution from coalescing all tasks into
     a few partitions, and the grouped function reuses this partitioning (no second
-    shuffle)."""
+    shuffle). Four partitions per core keep the last wave of uneven fit tasks short."""
     spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-            2 * spark.sparkContext.defaultParallelism)
+            4 * spark.sparkContext.defaultParallelism)
     return rows.repartition(n, *cols)
 
 
