@@ -69,7 +69,7 @@ def keep_varying(X: np.ndarray, names: list[str], rows: np.ndarray, protect=("in
 # ---------------------------------------------------------------- solvers
 
 def ols(X: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Minimum-norm least-squares coefficients.
+    """Minimum-norm least-squares coefficients (``y`` a vector or a matrix of targets).
 
     Solved through the eigendecomposition of the Gram matrix X'X, dropping directions whose
     eigenvalue is below 1e-12 of the largest (exactly collinear columns, such as two events
@@ -77,7 +77,7 @@ def ols(X: np.ndarray, y: np.ndarray) -> np.ndarray:
     columns this is several times faster than an SVD of X."""
     n, p = X.shape
     if p == 0 or n == 0:
-        return np.zeros(p)
+        return np.zeros((p,) + y.shape[1:])
     G = X.T @ X
     lam, V = np.linalg.eigh(G)
     top = lam[-1]
@@ -85,7 +85,10 @@ def ols(X: np.ndarray, y: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(X, y, rcond=None)[0]
     keep = lam > top * 1e-12
     Vk = V[:, keep]
-    return Vk @ ((Vk.T @ (X.T @ y)) / lam[keep])
+    inv = 1.0 / lam[keep]
+    if y.ndim == 2:
+        inv = inv[:, None]
+    return Vk @ ((Vk.T @ (X.T @ y)) * inv)
 
 
 def ridge(X: np.ndarray, y: np.ndarray, alphas: np.ndarray = RIDGE_ALPHAS):
@@ -163,8 +166,7 @@ def gamma_glm(X: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e
 # ---------------------------------------------------------------- changepoints
 
 def _residualize(B: np.ndarray, M: np.ndarray) -> np.ndarray:
-    coef = np.linalg.lstsq(B, M, rcond=None)[0]
-    return M - B @ coef
+    return M - B @ ols(B, M)
 
 
 def _lasso(X: np.ndarray, y: np.ndarray, lam: float, max_iter: int = 800,
