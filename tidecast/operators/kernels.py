@@ -108,17 +108,14 @@ def ridge(X: np.ndarray, y: np.ndarray, alphas: np.ndarray = RIDGE_ALPHAS):
     yc = y - ybar
     U, s, Vt = np.linalg.svd(Zs, full_matrices=False)
     uy = U.T @ yc
-    best = None
-    for a in alphas:
-        shrink = s / (s * s + a)
-        b = Vt.T @ (shrink * uy)
-        fitted = Zs @ b
-        h = 1.0 / n + (U * U) @ (s * s / (s * s + a))
-        loo = (yc - fitted) / np.maximum(1.0 - h, 1e-12)
-        mse = float(np.mean(loo * loo))
-        if best is None or mse < best[0]:
-            best = (mse, a, b)
-    _, alpha, b = best
+    # every alpha at once: one column per alpha
+    s2 = (s * s)[:, None]
+    B = Vt.T @ ((s[:, None] / (s2 + alphas[None, :])) * uy[:, None])
+    H = 1.0 / n + (U * U) @ (s2 / (s2 + alphas[None, :]))
+    loo = (yc[:, None] - Zs @ B) / np.maximum(1.0 - H, 1e-12)
+    mse = np.mean(loo * loo, axis=0)
+    best = int(np.argmin(mse))
+    alpha, b = alphas[best], B[:, best]
     coef = b / sd
     return np.concatenate([[ybar - float(np.dot(coef, mean))], coef]), float(alpha)
 
