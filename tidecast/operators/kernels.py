@@ -185,7 +185,7 @@ def _lasso(X: np.ndarray, y: np.ndarray, lam: float, max_iter: int = 800,
     A = np.eye(p) - step * G
     for i in range(max_iter):
         g = A @ z + sc
-        nb = g - np.clip(g, -shrink, shrink)  # soft threshold
+        nb = g - np.minimum(np.maximum(g, -shrink), shrink)  # soft threshold
         nq = (1.0 + math.sqrt(1.0 + 4.0 * q * q)) / 2.0
         z = nb + ((q - 1.0) / nq) * (nb - b)
         if i % 10 == 9 and np.abs(nb - b).max() <= tol * (1.0 + np.abs(nb).max()):
