@@ -98,3 +98,26 @@ def test_recursive_lag_path_matches_hand_computation():
                coef=np.array([20.0, 0.0, 0.8]))
     path = fitting._lag_path(fit, [1, 2, 3, 4], 3)[0]
     assert np.allclose(path, [22.0, 26.2, 31.04])
+
+
+def test_ols_is_minimum_norm_on_collinear_columns():
+    # two event columns that always fall in the same week: the design is rank deficient
+    rng = np.random.default_rng(7)
+    n = 120
+    t = np.arange(n) / 52.0
+    flag = (rng.random(n) < 0.1).astype(float)
+    X = np.column_stack([np.ones(n), t, flag, flag, np.zeros(n)])
+    y = 3.0 + 2.0 * t + 5.0 * flag + rng.normal(scale=0.1, size=n)
+    want = np.linalg.lstsq(X, y, rcond=None)[0]
+    got = K.ols(X, y)
+    assert np.allclose(got, want, atol=1e-9)
+    assert math.isclose(got[2], got[3], rel_tol=1e-9)
+
+
+def test_ols_many_targets_match_column_by_column():
+    rng = np.random.default_rng(8)
+    X = np.column_stack([np.ones(80), rng.normal(size=(80, 4))])
+    M = rng.normal(size=(80, 6))
+    got = K.ols(X, M)
+    for j in range(M.shape[1]):
+        assert np.allclose(got[:, j], np.linalg.lstsq(X, M[:, j], rcond=None)[0], atol=1e-10)
