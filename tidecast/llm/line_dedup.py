@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidecast.llm.corpus import read_table, stored
 
@@ -95,7 +96,7 @@ def repeated_blocks(later: list[int], words: list[int], earlier: list[int], min_
     return sorted(dropped)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def cut(value: str | None, lines) -> str | None:
         if lines is None or value is None:

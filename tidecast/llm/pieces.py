@@ -27,7 +27,9 @@ from tidecast.llm.corpus import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_SPANS = 500_000
+CACHED_SPANS = 200_000
+CACHED_JUNCTIONS = 400_000
+ROWS_AT_ONCE = 1000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 
@@ -79,10 +81,10 @@ class Transducer:
     unknown_id: int
     add_prefix: bool
     collapse_spaces: bool
-    longest: int
+    tails: dict[str, int]
     span: str
     spans: dict[str, bytes] = field(default_factory=dict)
-    junctions: dict[tuple[str, str], bool] = field(default_factory=dict)
+    junctions: dict[int, bool] = field(default_factory=dict)
 
     @classmethod
     def compile(cls, model) -> Transducer:
@@ -102,7 +104,7 @@ class Transducer:
         scores = {p: model.pieces[k].score for p, k in known.items()}
         return cls(kind == BPE, scores, last_merges(scores) if kind == BPE else {}, known, surfaces, byte_ids,
                    next(k for k, p in enumerate(model.pieces) if p.type == UNKNOWN), normal.add_dummy_prefix,
-                   normal.remove_extra_whitespaces, max(map(len, known), default=1), span)
+                   normal.remove_extra_whitespaces, {p[k:]: known.get(p[k:], -1) for p in known for k in range(len(p))}, span)
 
     def normalise(self, text: str) -> str:
         text = text.replace(MARK, " ")
@@ -117,8 +119,6 @@ class Transducer:
         are left. The symbols then side by side must not have been the better merge. Of equal
         scores the leftmost merges first.
         """
-        if right not in self.scores or left and left not in self.scores:
-            return True  # an unknown character merges with nothing
         if len(right) > 1 and right not in self.parts:
             return False
         if not left or left + right in self.scores:
@@ -136,30 +136,38 @@ class Transducer:
             else:
                 return True
 
+    def _joined(self, before: str, before_id: int, piece: str, piece_id: int) -> bool:
+        key = before_id << 32 | piece_id
+        found = self.junctions.get(key)
+        if found is None:
+            if len(self.junctions) >= CACHED_JUNCTIONS:
+                self.junctions.clear()
+            found = self.junctions[key] = self._may_follow(before, piece)
+        return found
+
     def shortest_path(self, span: str) -> list[str]:
         """Pieces of least total cost for one span with visible marks."""
         unknown = 1.0 if self.merges else 10.0 - min(self.scores.values(), default=0.0)
-        best: list[tuple[float, str]] = [(0.0, "")]
+        best: list[tuple[float, str, int]] = [(0.0, "", len(self.surfaces))]
+        tails = self.tails
         for end in range(1, len(span) + 1):
-            least, last = float("inf"), ""
-            for start in range(max(0, end - self.longest), end):
-                piece, (cost, before) = span[start:end], best[start]
-                if piece in self.scores:
-                    cost += 1.0 if self.merges else -self.scores[piece]
-                elif end - start == 1:
-                    cost += unknown
-                else:
+            found = (float("inf"), "", -1)
+            for start in range(end - 1, -1, -1):
+                piece = span[start:end]
+                piece_id = tails.get(piece)
+                if piece_id is None and end - start > 1:
+                    break  # no piece ends like this
+                cost, before, before_id = best[start]
+                if end - start == 1 and (piece_id is None or piece_id < 0):
+                    found = (cost + unknown, piece, -1)
+                elif piece_id < 0:
                     continue
-                if self.merges:
-                    joined = self.junctions.get((before, piece))
-                    if joined is None:
-                        joined = self.junctions[before, piece] = self._may_follow(before, piece)
-                    if joined:  # the only path to this place
-                        least, last = cost, piece
-                        break
-                elif cost < least:
-                    least, last = cost, piece
-            best.append((least, last))
+                elif not self.merges:
+                    found = min(found, (cost - self.scores[piece], piece, piece_id), key=lambda x: x[0])
+                elif before_id < 0 or self._joined(before, before_id, piece, piece_id):
+                    found = (cost + 1.0, piece, piece_id)  # the only path to this place
+                    break
+            best.append(found)
         path, end = [], len(span)
         while end:
             path.append(best[end][1])
@@ -205,7 +213,7 @@ def encode_pieces(docs: DataFrame, model, id_col: str = "doc_id", text_col: str
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         machine = compiled.value
-        for batch in batches:
+        for batch in (part.iloc[k:k + ROWS_AT_ONCE] for part in batches for k in range(0, len(part), ROWS_AT_ONCE)):
             out = []
             for text in batch["text"]:
                 ids = None if text is None else machine.encode(text)
