@@ -21,7 +21,7 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidecast-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidecast-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365.25
-SCAN_CODE_DIGITS = r"^[0-9]{1,38}$"
+SCAN_CODE_DIGITS = r"^[0-9]{1,38}\z"
 
 
 def scan_code_value(code: Column) -> Column:

@@ -71,10 +71,10 @@ def keep_varying(X: np.ndarray, names: list[str], rows: np.ndarray, protect=("in
 def ols(X: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Minimum-norm least-squares coefficients (``y`` a vector or a matrix of targets).
 
-    Solved through the eigendecomposition of the Gram matrix X'X, dropping directions whose
-    eigenvalue is below 1e-12 of the largest (exactly collinear columns, such as two events
-    that always fall in the same week). For designs of a few hundred rows and a few dozen
-    columns this is several times faster than an SVD of X."""
+    Well-conditioned designs are solved through the eigendecomposition of the Gram matrix X'X,
+    several times faster than an SVD of X at these sizes. Forming X'X squares the condition
+    number, so short or collinear designs (its least eigenvalue below 1e-8 of the largest) go
+    to the SVD, which alone can tell a weak direction from a missing one."""
     n, p = X.shape
     if p == 0 or n == 0:
         return np.zeros((p,) + y.shape[1:])
@@ -83,12 +83,12 @@ def ols(X: np.ndarray, y: np.ndarray) -> np.ndarray:
     top = lam[-1]
     if not np.isfinite(top) or top <= 0:
         return np.linalg.lstsq(X, y, rcond=None)[0]
-    keep = lam > top * 1e-12
-    Vk = V[:, keep]
-    inv = 1.0 / lam[keep]
+    if n < p or lam[0] < top * 1e-8:
+        return np.linalg.lstsq(X, y, rcond=None)[0]
+    inv = 1.0 / lam
     if y.ndim == 2:
         inv = inv[:, None]
-    return Vk @ ((Vk.T @ (X.T @ y)) * inv)
+    return V @ ((V.T @ (X.T @ y)) * inv)
 
 
 def ridge(X: np.ndarray, y: np.ndarray, alphas: np.ndarray = RIDGE_ALPHAS):
@@ -131,6 +131,11 @@ def gamma_glm(X: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e
     Returns (coef, deviance, status)."""
     if np.any(y <= 0):
         return None, None, "nonpositive_y"
+
+    def at_maximum(mu: np.ndarray) -> bool:
+        """Whether the likelihood's gradient X'(mu - y) is near zero beside its terms."""
+        return bool(np.all(np.abs(X.T @ (mu - y)) <= 1e-6 * (np.abs(X).T @ (mu + y))))
+
     beta = np.zeros(X.shape[1])
     beta[0] = 1.0 / y.mean()
     eta = X @ beta
@@ -151,13 +156,13 @@ def gamma_glm(X: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e
                     break
             step *= 0.5
             if step < 1e-12:
-                # no step lowers the deviance: a minimum to machine precision
-                return beta, dev, "ok"
+                # no step lowers the deviance any more
+                return beta, dev, "ok" if at_maximum(mu) else "no_convergence"
         change = abs(dev - dev_c)
         beta, eta, mu, dev = cand, eta_c, 1.0 / eta_c, dev_c
-        if change <= tol * (abs(dev) + tol):
+        if change <= tol * (abs(dev) + tol) and at_maximum(mu):
             return beta, dev, "ok"
-    return beta, dev, "no_convergence"
+    return beta, dev, "ok" if at_maximum(mu) else "no_convergence"
 
 
 # ---------------------------------------------------------------- changepoints

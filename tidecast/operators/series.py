@@ -44,10 +44,10 @@ def regular_weekly_grid(series: DataFrame, keys: Sequence[str], value_col: str =
 
 
 def _window_weeks(windows: DataFrame) -> DataFrame:
-    """Every Saturday inside each window, both ends included."""
-    return windows.select(
-        "*", F.explode(F.sequence(saturday_on_or_after(F.col("start_date")),
-                                  F.col("end_date"), week_interval())).alias("week_end"))
+    """Every Saturday inside each window, both ends included; none for a window without one."""
+    first = saturday_on_or_after(F.col("start_date"))
+    weeks = F.when(first <= F.col("end_date"), F.sequence(first, F.col("end_date"), week_interval()))
+    return windows.select("*", F.explode(weeks).alias("week_end"))
 
 
 def _metric_windows(windows: DataFrame, metric: str) -> DataFrame:

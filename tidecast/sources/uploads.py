@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Accepted date forms: pattern that the whole text must match, and its parse format.
-DATE_FORMS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-)
-NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Accepted date forms; the second is month, day, year.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+MONTH_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -24,9 +21,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def parse_date_text(text: Column) -> Column:
     """Timestamp (no zone) of text in one of the accepted forms naming a real date and
     time, else NULL. Surrounding spaces make text unparsable."""
-    parsed = [F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt)))
-              for pattern, fmt in DATE_FORMS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    iso = F.regexp_replace(text, MONTH_FIRST, "$3-$1-$2")
+    return F.when(iso.rlike(ISO_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def parse_value_text(text: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.columns import as_timestamp
 from tidecast.operators.extract import FIRST_YEAR_AFTER
 from tidecast.sources.sinks import write_partitions
+from tidecast.streaming.weekly import read_if_written
 
 KEYS = ["site_num", "week_end"]
 
@@ -40,16 +41,9 @@ def daily_cutoffs(first=dt.datetime(2017, 7, 3, 6), last=dt.datetime(2023, 2, 4,
     return out
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing committed there yet
-        return None
-
-
 def last_commit(spark: SparkSession, store_dir: str):
     """(run_id, cutoff) of the newest committed run, or (None, None)."""
-    commits = _read_or_none(spark, f"{store_dir}/commits")
+    commits = read_if_written(spark, f"{store_dir}/commits")
     if commits is None:
         return None, None
     row = commits.orderBy(F.col("run_id").desc()).select("run_id", "cutoff").first()
@@ -67,13 +61,13 @@ def merge_run(spark: SparkSession, sales: DataFrame, calendar: DataFrame, store_
              .select("post_id", "sale_date", "site_num", "amount", "posted_at")
              .distinct()
              .withColumn("sale_month", F.trunc("sale_date", "month")))
-    seen = _read_or_none(spark, f"{store_dir}/seen")
+    seen = read_if_written(spark, f"{store_dir}/seen")
     if seen is not None and prev_run is not None:
         seen = seen.filter(F.col("run_id") <= prev_run).select("post_id", "sale_month")
         lines = lines.join(seen, ["post_id", "sale_month"], "left_anti")
     write_partitions(lines.select("post_id", "sale_month", F.lit(run_id).alias("run_id")),
                      f"{store_dir}/seen", ["run_id", "sale_month"])
-    fresh = (_read_or_none(spark, f"{store_dir}/seen")
+    fresh = (read_if_written(spark, f"{store_dir}/seen")
              .filter(F.col("run_id") == run_id).select("post_id", "sale_month"))
     new_lines = lines.join(fresh, ["post_id", "sale_month"], "left_semi")
     cal = calendar.filter(F.col("cal_year") > after_year).select("cal_date", "week_end")
@@ -81,7 +75,7 @@ def merge_run(spark: SparkSession, sales: DataFrame, calendar: DataFrame, store_
              .groupBy(*KEYS)
              .agg(F.sum("amount").cast("double").alias("d_sales"),
                   F.count(F.lit(1)).alias("d_lines"), F.max("posted_at").alias("d_last")))
-    weekly = _read_or_none(spark, f"{store_dir}/weekly")
+    weekly = read_if_written(spark, f"{store_dir}/weekly")
     if weekly is not None and prev_run is not None:
         base = weekly.filter(F.col("run_id") == prev_run).drop("run_id")
         merged = base.join(delta, KEYS, "full")

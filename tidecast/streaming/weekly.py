@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +26,34 @@ VERSION_COL = "batch_version"
 
 
 def read_sales_stream(spark: SparkSession, folder: str, file_glob: str = "daily_sales*.parquet",
-                      files_per_batch: int = 1) -> DataFrame:
-    """Posting-line files of ``folder`` matching ``file_glob`` as a stream, in arrival
-    order, ``files_per_batch`` files per micro-batch."""
+                      files_per_batch: int = 100) -> DataFrame:
+    """Posting lines as a stream, in arrival order, ``files_per_batch`` files per micro-batch.
+
+    ``file_glob`` names single files in ``folder`` or tables stored as folders of part files.
+    Fails if nothing matches, so a wrong path can't pass for an empty table."""
+    path = f"{folder}/{file_glob}"
+    spark.read.schema(SCHEMAS["daily_sales"]).parquet(path)
     return (spark.readStream.schema(SCHEMAS["daily_sales"])
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet. Any other fault of
+    the storage fails the job: taking it for an empty table would lose what is stored."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None):
     """The newest committed version of a versioned table, or None."""
-    try:
-        versions = spark.read.parquet(table_dir).select(VERSION_COL).distinct()
-    except Exception:  # an empty folder has no versions yet
+    table = read_if_written(spark, table_dir)
+    if table is None:
         return None
+    versions = table.select(VERSION_COL).distinct()
     if before is not None:
         versions = versions.filter(F.col(VERSION_COL) < before)
     top = versions.agg(F.max(VERSION_COL)).first()[0]
@@ -98,7 +113,7 @@ def weekly_updates(lines: DataFrame, calendar: DataFrame, keys: Sequence[str],
 
 def weekly_store_stream(spark: SparkSession, sales_folder: str, calendar: DataFrame,
                         run_dir: str, file_glob: str = "daily_sales*.parquet",
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 100) -> DataFrame:
     """Run the weekly store table forward over whatever posting files have arrived in
     ``sales_folder``; rerunning with the same ``run_dir`` resumes from its checkpoint."""
     stream = read_sales_stream(spark, sales_folder, file_glob, files_per_batch)
