@@ -345,6 +345,42 @@ def fit_models(rows: DataFrame, keys: Sequence[str], spec_rows: Sequence[dict])
     return expanded.groupBy(*keys, "config_name").applyInPandas(run, schema)
 
 
+def refit_forecasts(masked: DataFrame, keys: Sequence[str], spec_rows: Sequence[dict],
+                    weekly_events: DataFrame | None, horizon: int = HORIZON) -> DataFrame:
+    """Fit each series' chosen model on its whole history and forecast the next weeks.
+
+    ``masked`` names the model of each series in ``config_name``. Future weeks join the series
+    as rows without a value before the design is built, so seasons, segments, events,
+    changepoints and lags count there just as in a backtest fold. One row per series: the fit's
+    ``status`` and an array of forecasts, NULL unless the status is ``ok``."""
+    keys = list(keys)
+    specs = {s["config_name"]: s for s in spec_rows}
+    future = masked.groupBy(*keys, "config_name").agg(F.max("week_end").alias("last_week")).select(
+        *keys, "config_name", F.lit(None).cast("double").alias("y"),
+        F.explode(F.expr(f"transform(sequence(1, {int(horizon)}), k -> date_add(last_week, 7 * k))"))
+        .alias("week_end"))
+    rows = masked.select(*keys, "config_name", F.col("y").cast("double").alias("y"), "week_end")
+    rows = model_input(rows.unionByName(future), [*keys, "config_name"], weekly_events)
+    schema = T.StructType([rows.schema[k] for k in [*keys, "config_name"]] + [
+        T.StructField("status", T.StringType()), T.StructField("last_week", T.DateType()),
+        T.StructField("forecasts", T.ArrayType(T.DoubleType()))])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, days, y, events = _sorted_group(pdf)
+        spec, n = specs[pdf["config_name"].iloc[0]], len(pdf) - horizon
+        try:
+            fit = fit_span(spec, days, y, events, int(days[0]), n)
+            status = fit["status"]
+            forecasts = predict_span(fit, spec, y, n, horizon) if status == "ok" else None
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            status, forecasts = "failed", None
+        values = None if forecasts is None else [_nan_to_none(float(f)) for f in forecasts]
+        row = [pdf[k].iloc[0] for k in keys] + [spec["config_name"], status, _to_date(days[n - 1]), values]
+        return pd.DataFrame([row], columns=schema.fieldNames())
+
+    return spread(rows, keys).groupBy(*keys, "config_name").applyInPandas(run, schema)
+
+
 # ---------------------------------------------------------------- forecasts from fits
 
 def _term_value(term, t, day, events) -> F.Column:

@@ -26,16 +26,20 @@ def run_weekly_sales_extract(spark: SparkSession, tables, out_dir: str, as_of=dt
                              level2: str = "Grocery", customer_group: str = "Market",
                              **kwargs) -> DataFrame:
     """Extract one segment's weekly series and store it in the weekly table partitioned
-    by segment, replacing that segment. Dimension keys are checked first."""
+    by segment, replacing that segment. Dimension keys are checked first.
+
+    A stored segment also has one row without a week, so that a run without any sale still
+    replaces what an earlier run stored."""
     require_unique(tables.fiscal_calendar, "cal_date", "fiscal_calendar")
     require_unique(tables.merch_hierarchy, "leaf_code", "merch_hierarchy")
     require_unique(tables.sites, "site_num", "sites")
     weekly = extract.weekly_sales_extract(tables, as_of, level2, customer_group, **kwargs)
     segment = f"{level2}|{customer_group}"
-    write_partitions(weekly.withColumn("segment", F.lit(segment)), f"{out_dir}/weekly_series",
-                     "segment")
-    stored = spark.read.parquet(f"{out_dir}/weekly_series")
-    return (stored.filter(F.col("segment") == segment)
+    no_week = spark.createDataFrame([(None,) * len(weekly.columns)], weekly.schema)
+    rows = weekly.unionByName(no_week).withColumn("segment", F.lit(segment))
+    write_partitions(rows, f"{out_dir}/weekly_series", "segment")
+    stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/weekly_series")
+    return (stored.filter((F.col("segment") == segment) & F.col("week_end").isNotNull())
             .select("week_end", "sales", "year_period", "year_quarter"))
 
 
@@ -45,11 +49,13 @@ def weekly_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every segment's weekly series, stored partitioned by customer group."""
-    tables = load_tables(spark, data_dir)
-    out = f"{results_root(spark, data_dir)}/segment_series"
-    write_partitions(extract.weekly_segment_series(tables), out, "customer_group")
-    return spark.read.parquet(out).select("level3", "customer_group", "week_end", "sales")
+    """Every segment's weekly series, stored partitioned by customer group.
+
+    Each run writes its own folder, so groups that no longer sell leave no rows behind."""
+    weekly = extract.weekly_segment_series(load_tables(spark, data_dir))
+    out = new_run_dir(spark, "segment_series")
+    write_partitions(weekly, out, "customer_group")
+    return spark.read.schema(weekly.schema).parquet(out).select("level3", "customer_group", "week_end", "sales")
 
 
 def sales_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:

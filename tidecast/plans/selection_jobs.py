@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import as_date, floor_at
+from tidecast.functions.columns import as_date
 from tidecast.operators import extract, features, fitting, reports, scoring, series, specs, trend
 from tidecast.sources.sinks import results_root, staged, write_partitions, write_table
 from tidecast.sources.tables import load_tables
@@ -35,13 +35,17 @@ def segment_masked(tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     return series.anomaly_masking(grid, tables.anomaly_windows, SEGMENT_KEYS)
 
 
+def is_straight_line(spec: dict) -> bool:
+    """Whether a specification is the plain straight line, which runs as SQL aggregates."""
+    return spec["algorithm"] == "ols" and not any(spec[term] for term in (
+        "yearly_order", "quarterly_order", "monthly_order", "use_events", "changepoints", "lag_orders"))
+
+
 def backtest_presets(tables, masked: DataFrame, keys: Sequence[str],
                      spec_rows: Sequence[dict], horizon: int = 12) -> DataFrame:
     """Rolling forecasts of the given presets. The straight line without events runs as
     SQL window aggregates; the others run as grouped NumPy fits."""
-    line = [s for s in spec_rows if s["algorithm"] == "ols" and not s["yearly_order"]
-            and not s["use_events"] and not s["changepoints"] and not s["lag_orders"]
-            and not s["quarterly_order"] and not s["monthly_order"]]
+    line = [s for s in spec_rows if is_straight_line(s)]
     rest = [s for s in spec_rows if s not in line]
     cols = [*keys, "config_name", "split_num", "train_end_date", "forecast_step", "ts",
             "actual", "forecast"]
@@ -130,49 +134,30 @@ def run_refit_forecast(spark: SparkSession, tables, winners: DataFrame, masked:
     keys = list(keys)
     day = as_date(run_date)
     spec_rows = specs.collect_specs(tables.model_specs)
-    by_name = {s["config_name"]: s for s in spec_rows}
-    chosen = sorted(r["config_name"] for r in winners.select("config_name").distinct().collect())
-    pieces, statuses = [], []
-    for name in chosen:
-        spec = by_name[name]
-        mine = masked.join(winners.filter(F.col("config_name") == name).select(*keys), keys,
-                           "left_semi")
-        if (spec["algorithm"] == "ols" and not spec["yearly_order"] and not spec["use_events"]
-                and not spec["changepoints"] and not spec["lag_orders"]):
-            fit = trend.trend_fit(mine, keys)
-            fc = trend.direct_forecast(fit, keys, horizon)
-            statuses.append(fit.select(*keys, F.lit(name).alias("config_name"), "status"))
-        elif spec["lag_orders"]:
-            rows = fitting.model_input(mine, keys, None)
-            fc = fitting.recursive_lag_forecast(rows, keys, spec["lag_orders"], horizon)
-            statuses.append(mine.select(*keys).distinct().join(
-                fc.select(*keys).distinct().withColumn("status", F.lit("ok")), keys, "left")
-                .select(*keys, F.lit(name).alias("config_name"),
-                        F.coalesce("status", F.lit("too_few")).alias("status")))
-        else:
-            events = features.model_events(tables.event_days)
-            fits = fitting.fit_models(fitting.model_input(mine, keys, events), keys, [spec])
-            fc = fitting.model_direct_forecast(fits, keys, events, horizon)
-            statuses.append(fits.select(*keys, "config_name", "status"))
-        lower = spec["lower_bound"]
-        pieces.append(fc.select(*keys, F.lit(name).alias("config_name"), "forecast_step", "ts",
-                                floor_at(F.col("forecast"), lower).alias("forecast")))
-    if not pieces:
-        empty = masked.select(*keys).limit(0)
-        pieces = [empty.select(*keys, F.lit(None).cast("string").alias("config_name"),
-                               F.lit(None).cast("int").alias("forecast_step"),
-                               F.lit(None).cast("date").alias("ts"),
-                               F.lit(None).cast("double").alias("forecast"))]
-        statuses = [empty.select(*keys, F.lit(None).cast("string").alias("config_name"),
-                                 F.lit(None).cast("string").alias("status"))]
-    fc = pieces[0]
-    for p in pieces[1:]:
-        fc = fc.unionByName(p)
-    st = statuses[0]
-    for s in statuses[1:]:
-        st = st.unionByName(s)
+    line = [s["config_name"] for s in spec_rows if is_straight_line(s)]
+    lower = F.create_map(*[F.lit(v) for s in spec_rows for v in (s["config_name"], s["lower_bound"])])
+    mine = masked.join(winners.select(*keys, "config_name"), keys)
     run = f"{out_dir}/runs/{day.isoformat()}-{uuid.uuid4().hex}"
-    write_table(st.withColumn("run_date", F.lit(day)), f"{run}/refit_status")
+
+    # Both kinds of fit give one row per series, stored once; status and forecasts read it.
+    straight = trend.trend_fit(mine.filter(F.col("config_name").isin(line)), [*keys, "config_name"])
+    weeks = trend.direct_forecast(straight, [*keys, "config_name"], horizon)
+    weeks = weeks.groupBy(*keys, "config_name").agg(
+        F.sort_array(F.collect_list(F.struct("forecast_step", "forecast"))).getField("forecast").alias("forecasts"),
+        F.date_sub(F.min("ts"), 7).alias("last_week"))
+    fits = straight.select(*keys, "config_name", "status").join(weeks, [*keys, "config_name"], "left")
+    rest = [s for s in spec_rows if s["config_name"] not in line]
+    if rest:
+        fits = fits.unionByName(fitting.refit_forecasts(
+            mine.filter(~F.col("config_name").isin(line)), keys, rest,
+            features.model_events(tables.event_days), horizon))
+    write_table(fits, f"{run}/fits")
+    fits = spark.read.parquet(f"{run}/fits")
+    fc = fits.select(*keys, "config_name", "last_week", F.posexplode("forecasts").alias("at", "value")).select(
+        *keys, "config_name", (F.col("at") + 1).alias("forecast_step"),
+        F.date_add("last_week", 7 * (F.col("at") + 1)).alias("ts"),
+        F.greatest("value", F.when(F.col("value").isNotNull(), lower[F.col("config_name")])).alias("forecast"))
+    write_table(fits.select(*keys, "config_name", "status", F.lit(day).alias("run_date")), f"{run}/refit_status")
     write_table(fc.withColumn("run_date", F.lit(day)), f"{run}/forecasts")
     write_partitions(spark.read.parquet(f"{run}/refit_status"), f"{out_dir}/refit_status",
                      "run_date")
@@ -274,7 +259,10 @@ def partial_reselection_merge(spark: SparkSession, data_dir: str,
     merged = stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
     merged_dir = f"{out}/merged_winners/{uuid.uuid4().hex}"
     write_table(merged, merged_dir)
-    return spark.read.parquet(merged_dir)
+    merged = spark.read.parquet(merged_dir)
+    write_partitions(merged.withColumn("selection_year", F.lit(as_date(stored_on).year)),
+                     f"{selection_dir(spark, data_dir, DEFAULT_PRESETS)}/winners", "selection_year")
+    return merged
 
 
 def all_presets_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
