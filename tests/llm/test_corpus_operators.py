@@ -5,10 +5,12 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidecast.llm import archives, languages, lattice_lm, line_dedup, mixing, pages, pieces, quality, search, set_join
+from tidecast.llm.corpus import BATCH_BYTES, stored
 from tidecast.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, source string, lang string, row int, id long, key string, bucket int"
@@ -199,3 +201,15 @@ def test_empty_tables(spark, docs):
                quality.quality_cascade(empty), lattice_lm.score_documents(empty, F.lit(False), model)]
     assert [r.count() for r in results] == [0] * len(results)
     assert os.path.exists(pieces.model_path())
+
+
+def test_stored_tables_send_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [int(batch["text"].str.len().sum())]})
+
+    before = spark.conf.get(BATCH_BYTES[0])
+    texts = spark.range(0, 60, 1, 1).select(F.expr("repeat('word ', 200000)").alias("text"))
+    found = [r.n for r in stored(texts.mapInPandas(sizes, "n long"), "batch_sizes").collect()]
+    assert sum(found) == 60_000_000 and max(found) < 12_000_000
+    assert spark.conf.get(BATCH_BYTES[0]) == before

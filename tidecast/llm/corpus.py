@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tidecast.session import new_run_dir
 
 
+# Texts vary from a word to a book, so batches sent to Python are bounded by bytes, not rows.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -26,8 +30,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the cluster's shared folder and read it back.
 
     What follows depends on files that every executor can read, so losing an executor
-    never repeats the work before this point.
+    never repeats the work before this point. The session's own batch size holds again afterwards.
     """
-    path = new_run_dir(df.sparkSession, f"llm/{job}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"llm/{job}")
+    name, size = BATCH_BYTES
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(name, before)
+    return spark.read.schema(df.schema).parquet(path)
