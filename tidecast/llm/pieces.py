@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from tidecast.llm.corpus import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+HEAD = 4  # characters of a piece that tell how long it can be at most
 CACHED_SPANS = 200_000
 CACHED_JUNCTIONS = 400_000
 ROWS_AT_ONCE = 1000
@@ -82,8 +85,8 @@ class Transducer:
     add_prefix: bool
     collapse_spaces: bool
     tails: dict[str, int]
+    reach: dict[str, int]
     span: str
-    spans: dict[str, bytes] = field(default_factory=dict)
     junctions: dict[int, bool] = field(default_factory=dict)
 
     @classmethod
@@ -104,7 +107,8 @@ class Transducer:
         scores = {p: model.pieces[k].score for p, k in known.items()}
         return cls(kind == BPE, scores, last_merges(scores) if kind == BPE else {}, known, surfaces, byte_ids,
                    next(k for k, p in enumerate(model.pieces) if p.type == UNKNOWN), normal.add_dummy_prefix,
-                   normal.remove_extra_whitespaces, {p[k:]: known.get(p[k:], -1) for p in known for k in range(len(p))}, span)
+                   normal.remove_extra_whitespaces, {p[k:]: known.get(p[k:], -1) for p in known for k in range(len(p))},
+                   {p[:HEAD]: len(p) for p in sorted(known, key=len) if len(p) >= HEAD}, span)
 
     def normalise(self, text: str) -> str:
         text = text.replace(MARK, " ")
@@ -137,63 +141,95 @@ class Transducer:
                 return True
 
     def _joined(self, before: str, before_id: int, piece: str, piece_id: int) -> bool:
-        key = before_id << 32 | piece_id
-        found = self.junctions.get(key)
-        if found is None:
-            if len(self.junctions) >= CACHED_JUNCTIONS:
-                self.junctions.clear()
-            found = self.junctions[key] = self._may_follow(before, piece)
+        """Whether the junction is free, kept for the junctions met lately."""
+        if len(self.junctions) >= CACHED_JUNCTIONS:
+            self.junctions.clear()
+        found = self.junctions[before_id << 32 | piece_id] = self._may_follow(before, piece)
         return found
 
-    def shortest_path(self, span: str) -> list[str]:
-        """Pieces of least total cost for one span with visible marks."""
-        unknown = 1.0 if self.merges else 10.0 - min(self.scores.values(), default=0.0)
-        best: list[tuple[float, str, int]] = [(0.0, "", len(self.surfaces))]
-        tails = self.tails
+    def shortest_path(self, span: str) -> list[tuple[str, int]]:
+        """Pieces of least total cost for one span with visible marks, and their ids (-1: unknown)."""
+        return self._only_path(span) if self.merges else self._cheapest_path(span)
+
+    def _cheapest_path(self, span: str) -> list[tuple[str, int]]:
+        """Every junction is free, so the best way to each place is enough to go on from there."""
+        unknown = 10.0 - min(self.scores.values(), default=0.0)
+        best: list[tuple[float, str, int]] = [(0.0, "", -1)]
         for end in range(1, len(span) + 1):
             found = (float("inf"), "", -1)
             for start in range(end - 1, -1, -1):
                 piece = span[start:end]
-                piece_id = tails.get(piece)
+                piece_id = self.tails.get(piece)
                 if piece_id is None and end - start > 1:
                     break  # no piece ends like this
-                cost, before, before_id = best[start]
                 if end - start == 1 and (piece_id is None or piece_id < 0):
-                    found = (cost + unknown, piece, -1)
-                elif piece_id < 0:
-                    continue
-                elif not self.merges:
-                    found = min(found, (cost - self.scores[piece], piece, piece_id), key=lambda x: x[0])
-                elif before_id < 0 or self._joined(before, before_id, piece, piece_id):
-                    found = (cost + 1.0, piece, piece_id)  # the only path to this place
-                    break
+                    found = (best[start][0] + unknown, piece, -1)
+                elif piece_id >= 0:
+                    found = min(found, (best[start][0] - self.scores[piece], piece, piece_id), key=lambda x: x[0])
             best.append(found)
         path, end = [], len(span)
         while end:
-            path.append(best[end][1])
-            end -= len(path[-1])
+            path.append(best[end][1:])
+            end -= len(path[-1][0])
         return path[::-1]
 
+    def _only_path(self, span: str) -> list[tuple[str, int]]:
+        """Junctions leave one way to each place, so the lattice is expanded only as far as needed.
+
+        Long pieces are tried first. A place from which no way leads on is not entered again.
+        """
+        size, known, junctions, reach = len(span), self.ids, self.junctions, self.reach
+        path: list[tuple[str, int]] = []
+        before, before_id = "", len(self.surfaces)
+        closed: set[int] = set()
+        start, end = 0, min(size, reach.get(span[:HEAD], HEAD - 1))
+        while start < size:
+            while end > start:
+                piece = span[start:end]
+                piece_id = known.get(piece, -1)
+                if piece_id < 0:
+                    fits = end - start == 1
+                elif end in closed:
+                    fits = False
+                elif before_id < 0:
+                    fits = True
+                else:
+                    fits = junctions.get(before_id << 32 | piece_id)
+                    if fits is None:
+                        fits = self._joined(before, before_id, piece, piece_id)
+                if fits:
+                    break
+                end -= 1
+            if end > start:
+                path.append((piece, piece_id))
+                before, before_id, start = piece, piece_id, end
+                end = min(size, start + reach.get(span[start:start + HEAD], HEAD - 1))
+            else:
+                closed.add(start)
+                end = start - 1
+                start -= len(path.pop()[0])
+                before, before_id = path[-1] if path else ("", len(self.surfaces))
+        return path
+
     def _span_ids(self, span: str) -> bytes:
-        found = self.spans.get(span)
-        if found is None:
-            ids: list[int] = []
-            for piece in self.shortest_path(span.replace(" ", MARK)):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                elif self.byte_ids:
-                    ids += [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
-                elif not ids or ids[-1] != self.unknown_id:
-                    ids.append(self.unknown_id)
-            found = np.array(ids, np.int32).tobytes()
-            if len(self.spans) >= CACHED_SPANS:
-                self.spans.clear()
-            self.spans[span] = found
-        return found
+        ids = array("i")
+        for piece, piece_id in self.shortest_path(span.replace(" ", MARK)):
+            if piece_id >= 0:
+                ids.append(piece_id)
+            elif self.byte_ids:
+                ids.extend(self.byte_ids[b] for b in piece.encode("utf-8", "replace"))
+            elif not ids or ids[-1] != self.unknown_id:
+                ids.append(self.unknown_id)
+        return ids.tobytes()
+
+    @cached_property
+    def _kept_ids(self) -> Callable[[str], bytes]:
+        """Ids of a span, kept for the spans met lately; made where it is used, not sent to tasks."""
+        return lru_cache(CACHED_SPANS)(self._span_ids)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of the whole text."""
-        return np.frombuffer(b"".join(map(self._span_ids, re.findall(self.span, self.normalise(text)))), np.int32)
+        return np.frombuffer(b"".join(map(self._kept_ids, re.findall(self.span, self.normalise(text)))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the piece ids, without the space that the normaliser put first."""
