@@ -77,17 +77,18 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     finished attempts are listed. A NULL page is an empty payload and a NULL URL an empty key;
     rows with a repeated id are stored one by one; an empty table gives an empty list.
     """
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), capture_key(F.col(url_col)).alias("key"),
                         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
-    rows = rows.select("id", "url", "payload", capture_key(F.col("url")).alias("key"), F.sha1("payload").alias("digest"),
-                       F.octet_length("payload").cast("long").alias("length"))
+    digests = stored(rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
+                     .select("key", "id", F.sha1("payload").alias("digest")), "payload_digests")
     # Sums per digest first, so a payload that fills a third of the table is no hot key here.
-    kept = (rows.where(F.col("length") >= MIN_REVISIT_BYTES).groupBy("digest")
-            .agg(F.max("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1").select("digest", "kept_id"))
-    rows = rows.join(kept, "digest", "left")
-    revisit = F.col("kept_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept_id"))
-    rows = rows.select("id", "url", "key", "digest", "length", F.when(revisit, F.col("kept_id")).alias("refers_to"),
-                       F.when(~revisit, F.col("payload")).alias("payload"))
+    kept = digests.groupBy("digest").agg(F.max("id").alias("kept_id"), F.count("*").alias("n")).where(
+        "n > 1 and kept_id is not null").select("digest", "kept_id")
+    notes = digests.join(kept, "digest").where(~F.col("id").eqNullSafe(F.col("kept_id"))).distinct()
+    # Notes on revisits travel beside the pages and sort before them, so payloads are shuffled only once.
+    rows = rows.withColumns({"digest": F.lit(None).cast("string"), "refers_to": F.lit(None).cast("string")}).unionByName(
+        notes.select("key", "id", "digest", F.col("kept_id").cast("string").alias("refers_to")), allowMissingColumns=True)
+    rows = rows.withColumn("page", F.coalesce(F.col("id").cast("string"), F.lit("")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = next((b for b in batches if len(b)), None)
@@ -97,6 +98,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         name = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
         system.create_dir(base, recursive=True)
         directory, lines, first, count, last = [], [], None, 0, None
+        noted_for, noted = None, {}
         with system.open_output_stream(f"{name}.warc.gz", compression=None) as archive, \
                 system.open_output_stream(f"{name}.cdx.gz", compression=None) as index:
             def close_block() -> None:
@@ -107,11 +109,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
             while batch is not None:
                 for row in batch.itertuples(index=False):
-                    refers = None if pd.isna(row.refers_to) else str(int(row.refers_to))
-                    page_id = "" if pd.isna(row.id) else str(int(row.id))
-                    record = gzip.compress(warc_record(page_id, WARC_TYPES[refers is not None], row.url, when, row.digest,
-                                                       row.length, row.payload or b"", refers), 6, mtime=0)
-                    lines.append(json.dumps([row.key, page_id, archive.tell(), len(record)]))
+                    if noted_for != (row.key, row.page):
+                        noted_for, noted = (row.key, row.page), {}
+                    if isinstance(row.digest, str):
+                        noted[row.digest] = row.refers_to
+                        continue
+                    digest = hashlib.sha1(row.payload).hexdigest()
+                    refers = noted.get(digest)
+                    record = gzip.compress(warc_record(
+                        row.page, WARC_TYPES[refers is not None], row.url, when, digest, len(row.payload),
+                        row.payload if refers is None else b"", refers), 6, mtime=0)
+                    lines.append(json.dumps([row.key, row.page, archive.tell(), len(record)]))
                     archive.write(record)
                     first, last, count = row.key if first is None else first, row.key, count + 1
                     if len(lines) == LINES_PER_BLOCK:
@@ -121,9 +129,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 close_block()
         with system.open_output_stream(f"{name}.dir.json", compression=None) as out:
             out.write(json.dumps(directory).encode("utf-8", "replace"))
-        yield pd.DataFrame({"archive": [name.rsplit("/", 1)[1]], "first_key": [first], "last_key": [last], "records": [count]})
+        if count:
+            yield pd.DataFrame({"archive": [name.rsplit("/", 1)[1]], "first_key": [first], "last_key": [last], "records": [count]})
 
-    placed = rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    placed = rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id", F.col("digest").asc_nulls_last())
     return stored(placed.mapInPandas(write, "archive string, first_key string, last_key string, records long"),
                   "archive_list")
 
