@@ -217,7 +217,8 @@ def read_captures(urls: DataFrame, archives: DataFrame, folder: str, url_col: st
         if index:
             index.close()
 
-    return (wanted.repartition("archive").sortWithinPartitions("archive", "key").mapInPandas(
+    # Keys are small but stand for whole pages, so their bytes must not decide how many tasks read.
+    return (wanted.repartition(max(1, len(ranges)), "archive").sortWithinPartitions("archive", "key").mapInPandas(
         look_up, "page_id long, url string, record_type string, refers_to long, payload_digest string, "
                  "payload_bytes long, payload binary"))
 

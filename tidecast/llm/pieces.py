@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,20 +247,22 @@ def encode_pieces(docs: DataFrame, model, id_col: str = "doc_id", text_col: str
     """
     compiled = docs.sparkSession.sparkContext.broadcast(Transducer.compile(model))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = compiled.value
-        for batch in (part.iloc[k:k + ROWS_AT_ONCE] for part in batches for k in range(0, len(part), ROWS_AT_ONCE)):
-            out = []
-            for text in batch["text"]:
-                ids = None if text is None else machine.encode(text)
-                same = not text or machine.decode(ids) == machine.normalise(text)[machine.add_prefix:]
-                out.append((ids, 0 if ids is None else len(ids), same))
-            found = pd.DataFrame(out, columns=["pieces", "n_pieces", "round_trip"])
-            found.insert(0, "id", batch["id"].to_numpy())
-            yield found
+        for batch in (part.slice(k, ROWS_AT_ONCE) for part in batches for k in range(0, part.num_rows, ROWS_AT_ONCE)):
+            texts = batch.column("text").to_pylist()
+            found = [machine.encode(text or "") for text in texts]
+            same = [machine.decode(ids) == machine.normalise(text or "")[machine.add_prefix:]
+                    for text, ids in zip(texts, found, strict=True)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ends = np.append(0, np.cumsum(sizes))
+            starts = pa.array(ends, pa.int32(), mask=np.array([text is None for text in texts] + [False]))
+            pieces = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(found), pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pieces, pa.array(sizes), pa.array(same)],
+                                             ["id", "pieces", "n_pieces", "round_trip"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         encode, f"id {id_type}, pieces array<int>, n_pieces long, round_trip boolean").withColumnRenamed("id", id_col)
 
 
