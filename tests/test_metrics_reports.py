@@ -58,3 +58,10 @@ def test_floor_keeps_null_and_is_idempotent(spark):
     twice = trend.forecast_floor(once.drop("floored"))
     again = {r.forecast_step: (r.forecast, r.floored) for r in twice.collect()}
     assert again == {1: (0.0, False), 2: (None, False), 3: (4.0, False)}
+
+
+def test_opposite_errors_give_no_bias(spark):
+    rows = [("s", 1, 0.1), ("s", 1, -0.1), ("s", 2, 0.2), ("s", 2, None), ("s", 3, None)]
+    errors = spark.createDataFrame(rows, "site_num string, forecast_step int, pe double")
+    found = {r.forecast_step: (r.bias, r.n_folds) for r in reports.forecast_bias(errors, ["site_num"]).collect()}
+    assert found == {1: (0.0, 2), 2: (0.2, 1), 3: (None, 0)}

@@ -9,7 +9,8 @@ from tidecast.plans import selection_jobs, store_sql
 @pytest.mark.parametrize("name", ["model_selection_run", "refit_forecast_run",
                                   "forecast_accuracy_monitor", "reselection_check",
                                   "partial_reselection_merge",
-                                  "winner_error_reports"])
+                                  "winner_error_reports", "forecast_bias_by_step",
+                                  "segment_coverage_status"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_selection_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)

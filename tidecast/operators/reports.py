@@ -65,3 +65,9 @@ def horizon_errors(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Error of each fold's whole horizon from summed actuals and forecasts."""
     sums = _summed_errors(errors.groupBy(*keys, *FOLD_KEYS).agg(*_sums()))
     return sums.select(*keys, *FOLD_KEYS, "actual_sum", "forecast_sum", "n_steps", "e", "pe")
+
+
+def forecast_bias(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mean signed fractional error per forecast step; errors of opposite sign cancel."""
+    return errors.groupBy(*keys, "forecast_step").agg(
+        F.avg("pe").alias("bias"), F.count("pe").cast("int").alias("n_folds"))

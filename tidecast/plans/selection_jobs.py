@@ -199,6 +199,28 @@ def winner_error_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
         "e", "pe")
 
 
+def forecast_bias_by_step(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          presets: Sequence[str] = DEFAULT_PRESETS) -> DataFrame:
+    """Whether each segment's winning model forecasts too low (positive bias) or too high,
+    per forecast step over all its folds."""
+    keys = SEGMENT_KEYS
+    winners, run = run_model_selection_with_dir(
+        spark, load_tables(spark, data_dir), selection_dir(spark, data_dir, presets), as_of, presets)
+    fc = scoring.winner_rolling_forecasts(spark.read.parquet(f"{run}/rolling_forecasts"), winners, keys)
+    bias = reports.forecast_bias(reports.forecast_errors(fc, keys), keys)
+    return winners.select(*keys, "config_name").join(bias, keys)
+
+
+def segment_coverage_status(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Length, gaps, masked weeks and fold count of each segment series, to be read before a
+    selection run: a series that is too short gets no winner."""
+    tables = load_tables(spark, data_dir)
+    weekly = extract.weekly_segment_series(tables, as_of=as_of)
+    grid = staged(series.regular_weekly_grid(weekly, SEGMENT_KEYS), "segment_coverage_status")
+    masked = series.anomaly_masking(grid, tables.anomaly_windows, SEGMENT_KEYS)
+    return series.series_coverage_status(masked, grid, SEGMENT_KEYS)
+
+
 MONITOR_RUN_DATE = dt.date(2021, 1, 17)
 
 

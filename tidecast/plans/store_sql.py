@@ -146,7 +146,7 @@ SELECT site_num, CAST(DATE '1970-01-03' + 7 * CAST(FLOOR(date_diff('day', DATE '
        AVG(y) AS y_mean, COUNT(y) AS n_values
 FROM masked GROUP BY ALL"""
 
-SERIES_COVERAGE_STATUS_SQL = _with(_STORE_SERIES) + """
+_COVERAGE = """
 SELECT m.site_num, MIN(m.week_end) AS first_week, MAX(m.week_end) AS last_week,
   CAST(COUNT(*) AS INTEGER) AS n_weeks, CAST(COUNT(*) FILTER (WHERE g.is_gap) AS INTEGER) AS n_gaps,
   CAST(COUNT(*) FILTER (WHERE m.masked) AS INTEGER) AS n_masked,
@@ -156,6 +156,8 @@ SELECT m.site_num, MIN(m.week_end) AS first_week, MAX(m.week_end) AS last_week,
        WHEN LEAST(18, FLOOR((COUNT(*) - 140) / 3) + 1) < 18 THEN 'partial' ELSE 'full' END AS status
 FROM masked m JOIN grid g USING (site_num, week_end) GROUP BY m.site_num"""
 
+SERIES_COVERAGE_STATUS_SQL = _with(_STORE_SERIES) + _COVERAGE
+
 HOLDOUT_SPLIT_SQL = _with(_STORE_SERIES) + "\nSELECT site_num, week_end, 'train' AS role FROM grid"
 
 ROLLING_ORIGIN_FOLDS_SQL = _with(_STORE_SERIES) + """
@@ -398,6 +400,13 @@ SELECT p.skey.level3 AS level3, p.skey.customer_group AS customer_group, p.split
   CASE WHEN h.n > 0 AND h.a_sum <> 0 THEN (h.a_sum - h.f_sum) / h.a_sum END AS pe
 FROM periods p JOIN horizon h USING (skey, split_num)"""
 
+FORECAST_BIAS_BY_STEP_SQL = _with(*_SEGMENT_BACKTEST) + """
+SELECT w.skey.level3 AS level3, w.skey.customer_group AS customer_group, w.config_name,
+  e.forecast_step, AVG(e.pe) AS bias, CAST(COUNT(e.pe) AS INTEGER) AS n_folds
+FROM winners w JOIN errors e USING (skey) GROUP BY w.skey, w.config_name, e.forecast_step"""
+
+SEGMENT_COVERAGE_STATUS_SQL = _with(*_SEGMENT_BACKTEST) + _COVERAGE.replace(
+    "m.site_num,", "m.skey.level3 AS level3, m.skey.customer_group AS customer_group,").replace("site_num", "skey")
 
 
 def _segment_backtest_at(as_of: str, week_cut: str, select: str) -> str:
