@@ -147,7 +147,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -> Da
             yield from block(slots, docs_held)
 
     def block(slots: dict[bytes, int], held: list[tuple]) -> Iterator[pd.DataFrame]:
-        name = uuid.uuid4().hex
+        name = uuid.uuid4().int >> 65  # a number, since it travels with every word of the block
         trained = np.zeros(len(slots), np.int64)
         for _, held_out, numbers in held:
             if not held_out:
@@ -159,7 +159,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -> Da
 
     return stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                               held_out.alias("held_out")).mapInPandas(
-        number, "block string, id long, held_out boolean, numbers binary, word binary, slot int, trained long"), "word_blocks")
+        number, "block long, id long, held_out boolean, numbers binary, word binary, slot int, trained long"), "word_blocks")
 
 
 def score_documents(docs: DataFrame, held_out: Column, model, id_col: str = "doc_id", text_col: str = "text",
