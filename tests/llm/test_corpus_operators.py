@@ -143,6 +143,25 @@ def test_repeated_blocks_leave_the_later_document(docs):
     assert text[11] == kept[11] and text[12] == kept[12].split("\n")[0]
 
 
+def test_a_long_passage_that_crosses_short_lines_is_found():
+    passage, short = [11, 12, 13, 14, 15], [1, 2, 3]
+    words = {line: 10 for line in passage} | {line: 2 for line in short}
+    for left, right in (([11, 90, 1], [1, 91, 11]), (passage + short[:1], short[:1] + passage),
+                        ([11, 1, 90, 2, 92, 3], [1, 91, 2, 93, 3, 94, 11])):
+        found = line_dedup.repeated_blocks(left, [words.get(x, 3) for x in left], right, 8)
+        assert found == [k for k, line in enumerate(left) if line in passage]
+
+
+def test_repeated_blocks_equal_all_runs():
+    rng = random.Random(6)
+    for _ in range(500):
+        left, right = ([rng.randrange(7) for _ in range(rng.randrange(12))] for _ in range(2))
+        words = [(0, 1, 2, 3, 5, 8, 3)[x] for x in left]
+        runs = [range(a, a + n) for a in range(len(left)) for b in range(len(right)) for n in range(1, 13)
+                if a + n <= len(left) and left[a:a + n] == right[b:b + n] and sum(words[a:a + n]) >= 8]
+        assert line_dedup.repeated_blocks(left, words, right, 8) == sorted({k for run in runs for k in run})
+
+
 def test_language_shares(spark):
     rng = random.Random(3)
     makers = {"aa": ["ka", "lo", "mi"], "bb": ["thr", "ing", "ough"]}

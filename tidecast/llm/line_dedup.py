@@ -12,6 +12,7 @@ import bisect
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StringType
 from tidecast.llm.corpus import read_table, stored
 
 LINE_WORDS = r"[^\x20\x09-\x0D]+"
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def patience_matches(left: list[int], right: list[int]) -> list[tuple[int, int]]:
@@ -72,27 +74,41 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def passages(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs of lines with ``min_words`` words.
+
+    One run starts at each line and one ends at each, so together those inside a block of
+    ``min_words`` or more cover all of it.
+    """
+    lines, each = np.asarray(lines, np.int64).view(np.uint64), np.arange(len(lines))
+    total = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), each + 1)
+    starts = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, each)
+    spans = np.concatenate((np.stack((each, ends), 1)[ends <= len(lines)], np.stack((starts, each + 1), 1)[starts >= 0]))
+    start, end = np.unique(spans, axis=0).T
+    power, inverse = (np.cumprod(np.full(len(lines), x, np.uint64)) for x in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+    running = np.concatenate((np.zeros(1, np.uint64), np.cumsum((lines + np.uint64(HASH_BASE)) * power)))
+    return start, end, ((running[end] - running[start]) * inverse[start]).view(np.int64)
+
+
 def repeated_blocks(later: list[int], words: list[int], earlier: list[int], min_words: int) -> list[int]:
     """Lines of ``later`` in common blocks of at least ``min_words`` words.
 
-    Blocks that moved cross the first alignment; what it leaves is aligned again until no
-    block is found.
+    The passages of both documents are aligned, so shorter common lines can't hide a block.
+    Blocks that moved cross the first alignment; what it leaves is aligned again until nothing
+    matches.
     """
-    dropped: list[int] = []
-    rest = list(range(len(later)))
-    while rest:
-        found = patience_matches([later[k] for k in rest], earlier)
-        blocks: list[list[tuple[int, int]]] = []
-        for a, b in found:
-            if blocks and blocks[-1][-1] == (a - 1, b - 1):
-                blocks[-1].append((a, b))
-            else:
-                blocks.append([(a, b)])
-        taken = {a for block in blocks if sum(words[rest[a]] for a, _ in block) >= min_words for a, _ in block}
-        if not taken:
-            break
-        dropped += [rest[a] for a in taken]
-        rest = [k for a, k in enumerate(rest) if a not in taken]
+    n_words = dict(zip(later, words, strict=True))
+    start, end, keys = passages(later, words, min_words)
+    other = passages(earlier, [n_words.get(line, 0) for line in earlier], min_words)[2]
+    rest = np.flatnonzero(np.isin(keys, other))
+    other = other[np.isin(other, keys)].tolist()
+    dropped: set[int] = set()
+    while len(rest):
+        found = [a for a, _ in patience_matches(keys[rest].tolist(), other)]
+        for k in rest[found]:
+            dropped.update(range(start[k], end[k]))
+        rest = np.delete(rest, found)
     return sorted(dropped)
 
 
