@@ -38,3 +38,16 @@ def test_runs_restart_and_full_recompute_agree(spark, sf0001):
                        | (F.col("n_lines") != F.col("f_lines"))
                        | (F.col("last_posted") != F.col("f_last")))
         assert bad.count() == 0
+
+
+def test_schedule_follows_the_latest_posted_line(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tidecast-late-")
+    read_table(spark, sf0001, "fiscal_calendar").write.parquet(f"{folder}/fiscal_calendar.parquet")
+    late = dt.datetime(2023, 5, 1, 6)
+    # a made-up line, posted exactly at a cutoff long after the others
+    sales = read_table(spark, sf0001, "daily_sales").limit(1).withColumns({
+        "sale_date": F.lit(dt.date(2022, 1, 6)), "posted_at": F.lit(late).cast("timestamp_ntz")})
+    sales.write.parquet(f"{folder}/daily_sales.parquet")
+    rows = incremental.incremental_weekly_merge(spark, folder).collect()
+    assert [(r["n_lines"], r["last_posted"]) for r in rows] == [(1, late)]
+    assert incremental.daily_cutoffs(None) == incremental.daily_cutoffs(dt.datetime(2017, 7, 3, 5))

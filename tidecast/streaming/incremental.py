@@ -32,12 +32,11 @@ from tidecast.streaming.weekly import read_if_written
 KEYS = ["site_num", "week_end"]
 
 
-def daily_cutoffs(first=dt.datetime(2017, 7, 3, 6), last=dt.datetime(2023, 2, 4, 6)):
-    """Every day at the time of ``first`` up to ``last``."""
-    out, c = [], as_timestamp(first)
-    while c <= as_timestamp(last):
-        out.append(c)
-        c += dt.timedelta(days=1)
+def daily_cutoffs(latest: dt.datetime | None, first=dt.datetime(2017, 7, 3, 6)):
+    """Every day at the time of ``first``, up to the first one after ``latest``."""
+    out = [as_timestamp(first)]
+    while latest is not None and out[-1] <= as_timestamp(latest):
+        out.append(out[-1] + dt.timedelta(days=1))
     return out
 
 
@@ -118,11 +117,12 @@ def run_incremental_merge(spark: SparkSession, sales: DataFrame, calendar: DataF
 
 def incremental_weekly_merge(spark: SparkSession, data_dir: str,
                              store_dir: str | None = None) -> DataFrame:
-    """The weekly store table after the daily schedule's last run."""
+    """The weekly store table after the daily run that follows the latest posted line."""
     from tidecast.session import new_run_dir
     from tidecast.sources.tables import read_table
 
     store_dir = store_dir or new_run_dir(spark, "incremental_weekly_merge")
-    return run_incremental_merge(spark, read_table(spark, data_dir, "daily_sales"),
-                                 read_table(spark, data_dir, "fiscal_calendar"), store_dir,
-                                 daily_cutoffs())
+    sales = read_table(spark, data_dir, "daily_sales")
+    latest = sales.agg(F.max("posted_at")).first()[0]
+    return run_incremental_merge(spark, sales, read_table(spark, data_dir, "fiscal_calendar"),
+                                 store_dir, daily_cutoffs(latest))
