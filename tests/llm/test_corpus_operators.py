@@ -162,6 +162,14 @@ def test_repeated_blocks_equal_all_runs():
         assert line_dedup.repeated_blocks(left, words, right, 8) == sorted({k for run in runs for k in run})
 
 
+def test_a_block_is_found_whoever_held_its_lines_before(spark):
+    texts = ["one two three four five", "six seven eight nine ten", "one two three four five\nsix seven eight nine ten\n",
+             "own line\none two three four five\nsix seven eight nine ten\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["row"]["doc_id"]: r["text"] for r in line_dedup.delete_repeated_blocks(rows).collect()}
+    assert found == dict(enumerate([*texts[:3], "own line"]))
+
+
 def test_language_shares(spark):
     rng = random.Random(3)
     makers = {"aa": ["ka", "lo", "mi"], "bb": ["thr", "ing", "ough"]}

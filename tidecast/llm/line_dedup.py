@@ -1,16 +1,17 @@
 """Line deduplication by pairwise alignment.
 
 A document that repeats lines of earlier documents is aligned with each of them, and common
-blocks are deleted from the later one. Candidates come from line hashes: every repeated line
-leads from each later document to the earliest one that holds it, so a line in a million
-documents makes a million pairs and not their square.
+blocks are deleted from the later one. Candidates come from hashes of passages, the shortest
+runs of lines with enough words: every repeated passage leads from each later document to the
+earliest one that holds it, so a passage in a million documents makes a million pairs and not
+their square, and a block of short lines is found whoever else holds its single lines.
 """
 
 from __future__ import annotations
 
 import bisect
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -74,42 +75,56 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def passages(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the shortest runs of lines with ``min_words`` words.
+def passages(lines: Iterable, words: Iterable, min_words: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Starts, ends and hashes of each document's shortest runs of lines with ``min_words`` words.
 
     One run starts at each line and one ends at each, so together those inside a block of
-    ``min_words`` or more cover all of it.
+    ``min_words`` or more cover all of it. All documents are hashed in one pass.
     """
-    lines, each = np.asarray(lines, np.int64).view(np.uint64), np.arange(len(lines))
-    total = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    lines = list(lines)
+    if not lines:
+        return []
+    sizes = np.array([len(x) for x in lines])
+    edges = np.concatenate(([0], np.cumsum(sizes)))
+    first, last = np.repeat(edges[:-1], sizes), np.repeat(edges[1:], sizes)
+    hashes = np.concatenate(lines, dtype=np.int64, casting="unsafe").view(np.uint64) + np.uint64(HASH_BASE)
+    total = np.concatenate(([0], np.cumsum(np.concatenate(list(words), dtype=np.int64, casting="unsafe"))))
+    each = np.arange(len(hashes))
     ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), each + 1)
     starts = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, each)
-    spans = np.concatenate((np.stack((each, ends), 1)[ends <= len(lines)], np.stack((starts, each + 1), 1)[starts >= 0]))
-    start, end = np.unique(spans, axis=0).T
-    power, inverse = (np.cumprod(np.full(len(lines), x, np.uint64)) for x in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
-    running = np.concatenate((np.zeros(1, np.uint64), np.cumsum((lines + np.uint64(HASH_BASE)) * power)))
-    return start, end, ((running[end] - running[start]) * inverse[start]).view(np.int64)
+    ahead, back = ends <= last, (starts >= first) & (ends[starts] != each + 1)
+    start, end = np.concatenate((each[ahead], starts[back])), np.concatenate((ends[ahead], each[back] + 1))
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], end[order]
+    power, inverse = (np.cumprod(np.full(len(hashes), x, np.uint64)) for x in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+    running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power)))
+    keys = ((running[end] - running[start]) * inverse[start]).view(np.int64)
+    start, end, cuts = start - first[start], end - first[start], np.searchsorted(start, edges)
+    return [(start[a:b], end[a:b], keys[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def common_passages(later: tuple, earlier: tuple) -> list[int]:
+    """Lines of the later document in passages that the earlier one has too.
+
+    Passages that moved cross the first alignment; what it leaves is aligned again until
+    nothing matches.
+    """
+    keys, other = later[2].tolist(), earlier[2].tolist()
+    shared = set(keys).intersection(other)
+    rest, other = [k for k, key in enumerate(keys) if key in shared], [key for key in other if key in shared]
+    dropped: set[int] = set()
+    while rest:
+        found = {a for a, _ in patience_matches([keys[k] for k in rest], other)}
+        for a in found:
+            dropped.update(range(later[0][rest[a]], later[1][rest[a]]))
+        rest = [k for a, k in enumerate(rest) if a not in found]
+    return sorted(dropped)
 
 
 def repeated_blocks(later: list[int], words: list[int], earlier: list[int], min_words: int) -> list[int]:
-    """Lines of ``later`` in common blocks of at least ``min_words`` words.
-
-    The passages of both documents are aligned, so shorter common lines can't hide a block.
-    Blocks that moved cross the first alignment; what it leaves is aligned again until nothing
-    matches.
-    """
+    """Lines of ``later`` in common blocks of at least ``min_words`` words."""
     n_words = dict(zip(later, words, strict=True))
-    start, end, keys = passages(later, words, min_words)
-    other = passages(earlier, [n_words.get(line, 0) for line in earlier], min_words)[2]
-    rest = np.flatnonzero(np.isin(keys, other))
-    other = other[np.isin(other, keys)].tolist()
-    dropped: set[int] = set()
-    while len(rest):
-        found = [a for a, _ in patience_matches(keys[rest].tolist(), other)]
-        for k in rest[found]:
-            dropped.update(range(start[k], end[k]))
-        rest = np.delete(rest, found)
-    return sorted(dropped)
+    return common_passages(*passages([later, earlier], [words, [n_words.get(line, 0) for line in earlier]], min_words))
 
 
 @F.pandas_udf(StringType())
@@ -144,21 +159,26 @@ def delete_repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         _document(F.col(id_col), F.col(text_col)).alias("doc"),
         F.transform(split, lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform(split, lambda x: F.regexp_count(x, F.lit(LINE_WORDS))).alias("words")), "lines")
-    each = lines.select("doc", F.explode(F.arrays_zip("hashes", "words")).alias("line")).where("line.words > 0").select(
-        "doc", F.col("line.hashes").alias("line")).distinct()
-    first = each.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    pairs = each.join(first, "line").where(F.col("doc") > F.col("earlier")).select("doc", "earlier").distinct()
+
+    @F.pandas_udf("array<long>")
+    def passage_hashes(hashes: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([keys for _, _, keys in passages(hashes, words, min_words)], dtype=object)
+
+    each = lines.select("doc", F.explode(passage_hashes("hashes", "words")).alias("passage")).distinct()
+    first = each.groupBy("passage").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).where("n > 1")
+    pairs = each.join(first, "passage").where(F.col("doc") > F.col("earlier")).select("doc", "earlier").distinct()
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [repeated_blocks(list(a), w, list(b), min_words) for a, w, b in
-                     zip(batch["hashes"], batch["words"], batch["other"], strict=True)]
+            found = list(map(common_passages, passages(batch["hashes"], batch["words"], min_words),
+                             passages(batch["other"], batch["other_words"], min_words)))
             yield pd.DataFrame({"id": batch["id"], "hash": batch["hash"], "dropped": found})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     own = lines.dropDuplicates(["doc"])
-    both = pairs.join(own, "doc").join(own.select(F.col("doc").alias("earlier"), F.col("hashes").alias("other")), "earlier")
-    aligned = both.select(F.col("doc.id").alias("id"), F.col("doc.text").alias("hash"), "hashes", "words", "other").mapInPandas(
+    both = pairs.join(own, "doc").join(own.select(
+        F.col("doc").alias("earlier"), F.col("hashes").alias("other"), F.col("words").alias("other_words")), "earlier")
+    aligned = both.select(F.col("doc.id").alias("id"), F.col("doc.text").alias("hash"), "hashes", "words", "other", "other_words").mapInPandas(
         align, f"id {id_type}, hash long, dropped array<int>")
     dropped = (aligned.where(F.size("dropped") > 0).groupBy("id", "hash")
                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("dropped")))).alias("dropped_lines")))
