@@ -198,6 +198,14 @@ def test_page_text():
     assert pages.text_lines(None) == ([], False) and pages.text_lines("<a href='x>text")[1] is False
 
 
+def test_ids_made_from_titles_keep_their_text():
+    body = """<h2 id="search-methods">Search</h2><section id="related-work">Others</section><p id=notice-period>Notice</p>"""
+    kept = ["Search", "Others", "Notice"]
+    assert pages.text_lines(body)[0] == pages.text_lines(f"<article>{body}</article>")[0] == kept
+    assert pages.text_lines("<article><h2 id='related'>Related</h2><p class='ad'>Buy</p></article>")[0] == ["Related"]
+    assert pages.text_lines("<div id='comments'>Nice</div><p data-id='search'>Text</p>")[0] == ["Text"]
+
+
 def test_shared_template_lines_are_deleted(spark):
     rows = [(k, f"http://h.example/{k}", f"<div>Site name</div><p>Text {k} of its own</p><p>More {k}</p><div>All rights</div>")
             for k in range(6)] + [(7, None, None)]
