@@ -10,18 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.corpus import read_table, stored
-from tidecast.llm.languages import UNDETERMINED, identify_languages, trigram_model
+from tidecast.llm.languages import identify_languages, trigram_model
 from tidecast.llm.line_dedup import delete_repeated_blocks
 from tidecast.llm.mixing import mix_sources
 from tidecast.llm.pieces import encode_pieces, model_path, read_model
 from tidecast.llm.set_join import similar_documents
 
+# Held-out documents in the learned languages reach 2 and more, texts in other languages stay below 0.
+LEAST_FIT = 0.0
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; a NULL text or one without letters goes."""
+    """Documents that a mixture of the labelled languages explains better than chance.
+
+    A NULL text or one without letters goes. Without any labels, all others stay.
+    """
     labels, model = trigram_model(docs, "text", "lang", "doc_id")
+    if not labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, labels, model)
-    known = stored(found.where(F.col("lang_pred") != UNDETERMINED).select(F.col("doc_id").alias("known_id")).distinct(),
+    known = stored(found.where(F.col("fit") >= LEAST_FIT).select(F.col("doc_id").alias("known_id")).distinct(),
                    "known_languages")
     return docs.where("text is not null").join(known, F.col("doc_id").eqNullSafe(F.col("known_id")), "left_semi")
 

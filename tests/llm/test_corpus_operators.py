@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidecast.llm import archives, languages, lattice_lm, line_dedup, mixing, pages, pieces, quality, search, set_join
 from tidecast.llm.corpus import BATCH_BYTES, stored
 from tidecast.session import new_run_dir
@@ -182,6 +183,15 @@ def test_language_shares(spark):
     assert found[3]["lang_pred"] == found[4]["lang_pred"] == "und" and found[3]["score"] == 0
 
 
+def test_only_texts_in_learned_languages_stay(spark):
+    texts = ["the cat sat on the mat and the dog sat on the cat"] * 20 + ["Быстрая лиса прыгает через собаку", "12 -", None]
+    rows = spark.createDataFrame([(k, t, "en" if k < 20 else None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(20))
+    unlabelled = corpus_pipeline.keep_known_languages(spark, rows.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r["doc_id"] for r in unlabelled.collect()} == set(range(21))
+
+
 def test_quality_measures_and_verdict(docs):
     words = [b"a", b"b", b"c", b"d", b"e", b"f", b"g", b"h"]
     assert quality.repeated_window_words(words + [b"x"] + words) == 16 and quality.repeated_window_words(words) == 0

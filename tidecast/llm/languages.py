@@ -122,8 +122,10 @@ def identify_languages(docs: DataFrame, labels: list[str], model: np.ndarray, id
                        text_col: str = "text", penalty: float = 3.0) -> DataFrame:
     """Predicted language, confidence and language shares of every row's whole text.
 
-    Adds ``lang_pred``, ``score`` (0 to 1) and ``lang_shares`` (a map of the languages found)
-    to the id. A NULL text, a text without letters, or an empty model gives ``und`` and 0.
+    Adds ``lang_pred``, ``score`` (0 to 1), ``lang_shares`` (a map of the languages found) and
+    ``fit`` to the id. ``fit`` is the mean log-likelihood of a trigram in the mixture above that
+    of a random one: below 0, none of the languages explains the text. A NULL text, a text
+    without letters, or an empty model gives ``und``, 0 and a NULL ``fit``.
     Repeated rows are judged one by one; an empty table gives an empty result; other columns
     are ignored.
     """
@@ -136,18 +138,19 @@ def identify_languages(docs: DataFrame, labels: list[str], model: np.ndarray, id
             for text in batch["text"]:
                 grams, counts = trigram_counts(text, letters)
                 if not len(grams) or not labels:
-                    found.append((UNDETERMINED, 0.0, {}))
+                    found.append((UNDETERMINED, 0.0, {}, None))
                     continue
                 mixture, score = language_mixture(likelihood[grams], counts, penalty)
+                fit = counts @ np.log(likelihood[grams] @ mixture) / counts.sum() + np.log(len(likelihood))
                 found.append((labels[int(np.argmax(mixture))], score,
-                              {labels[k]: float(mixture[k]) for k in np.flatnonzero(mixture)}))
-            out = pd.DataFrame(found, columns=["lang_pred", "score", "lang_shares"])
+                              {labels[k]: float(mixture[k]) for k in np.flatnonzero(mixture)}, float(fit)))
+            out = pd.DataFrame(found, columns=["lang_pred", "score", "lang_shares", "fit"])
             out.insert(0, "id", batch["id"].to_numpy())
             yield out
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        predict, f"id {id_type}, lang_pred string, score double, lang_shares map<string,double>",
+        predict, f"id {id_type}, lang_pred string, score double, lang_shares map<string,double>, fit double",
     ).withColumnRenamed("id", id_col)
 
 
