@@ -42,10 +42,21 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document (by id) of each group of near copies: five-word shingles, 0.8 or more."""
+    """The first document (by id) of each group of near copies: five-word shingles, 0.8 or more.
+
+    Of fully repeated rows one stays. Only their few hashes are joined, so no text is shuffled
+    to find them.
+    """
     groups = similar_documents(docs, shingle_words=5, percent=80)
     copies = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    row_hash = F.xxhash64("doc_id", "text")
+    repeated = stored(docs.groupBy(row_hash.alias("repeated")).count().where("count > 1").select("repeated"), "repeated_rows")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
+    again = row_hash == F.col("repeated")
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

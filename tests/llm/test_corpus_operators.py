@@ -62,6 +62,12 @@ def test_similar_documents_match_all_pairs(docs, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows, size, percent)
 
 
+def test_one_of_fully_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (3, "g h i j k l"), (4, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 4]
+
+
 def test_any_two_similar_sets_share_a_signature():
     rng = np.random.default_rng(1)
     for frequent_share in (0.0, 0.5, 1.0):
