@@ -18,13 +18,14 @@ def _library(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cuts_never_change_the_count(name, monkeypatch):
     monkeypatch.setattr(token_counts, "BATCH_CHARS", 20)
-    _, library = _library(name)
-    known = token_counts.PieceLengths(lambda texts: map(len, library.encode_batch(texts, add_special_tokens=False)))
+    definition, library = _library(name)
+    counter = token_counts.TokenCounter(definition)
+    assert counter.drops_space == name.startswith("word")
     rng = random.Random(3)
     parts = ["a", "Bc", "the", "'s", "'", "7", "42", " ", "  ", "\n", "\t", "\r\n", ".", "_", "é", "é", "́", "Σ", "ς",
-             "漢字", "。", "か", "゙", "😀", " ", "<|endoftext|>", "<|end", "oftext|>", "İ", "/", "-"]
+             "漢字", "。", "か", "゙", "😀", "\x1c", "\x85", " ", "<|endoftext|>", "<|end", "oftext|>", "İ", "/", "-"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(4000)]
-    assert token_counts.batch_lengths(texts, known) == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+    assert counter.batch(texts) == [len(library.encode(t, add_special_tokens=False)) for t in texts]
 
 
 def test_long_texts_are_cut_at_safe_places():

@@ -1,16 +1,16 @@
 """Token counts of texts, as a public tokenizer library gives them.
 
-Texts go to the library in batches of about equal size in bytes, inside Arrow functions that
-return lengths only. They are first cut where no token can span the cut, so a long text never
-needs more memory than a short one, and each distinct piece is encoded once for all texts of a
-task that hold it.
+Texts go to the library in batches of about equal size, inside Arrow functions that return
+lengths only. Long texts are first cut where no token can span the cut, so they need no more
+memory than short ones. A tokenizer that drops white space treats each word alone; there the
+length of a word that comes back is remembered instead of encoding the word again.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -24,8 +24,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # between visible ASCII and a letter, between a digit and a letter, after CJK punctuation.
 SAFE_CUT = re.compile(r"(?<=[!-~])(?=[ \n][A-Za-z])|(?<=[0-9])(?=[A-Za-z])|(?<=[、。，！？])(?=[ぁ-ゖァ-ヺ一-鿿])")
 BATCH_CHARS = 1 << 19
-KNOWN_PIECES = 200_000
-KNOWN_CHARS = 40  # longer pieces are rare and not kept
+KNOWN_WORDS = 300_000
+KNOWN_CHARS = 40  # longer words are rare and not remembered
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -33,19 +33,6 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
-    from tokenizers import Tokenizer
-
-    found = Tokenizer.from_str(definition)
-    found.no_truncation()
-    found.no_padding()
-    if any(SAFE_CUT.search(token.content) for token in found.get_added_tokens_decoder().values()):
-        raise ValueError("an added token of this tokenizer holds a place where texts are cut")
-    return found
-
-
 def segments(text: str, size: int) -> Iterator[str]:
     """``text`` in parts of about ``size`` characters, ended at safe cuts."""
     start = 0
@@ -58,42 +45,80 @@ def segments(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
-class PieceLengths(dict):
-    """Number of tokens per piece of text, kept for the pieces met lately."""
-
-    def __init__(self, encode_batch: Callable[[list[str]], Iterable[int]]):
-        super().__init__()
-        self.encode_batch = encode_batch
+class TokenCounter:
+    """Token counts from one tokenizer; keeps the lengths of words that came back."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        if any(SAFE_CUT.search(token.content) for token in self.library.get_added_tokens_decoder().values()):
+            raise ValueError("an added token of this tokenizer holds a place where texts are cut")
+        self.drops_space = len(set(self.lengths(["a", " \n a \n "]))) == 1
+        self.known: dict[str, int] = {}
+        self.met_once: set[str] = set()
+
+    def lengths(self, texts: list[str]) -> list[int]:
+        return list(map(len, self.library.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def new_words(self, text: str, again: set[str]) -> tuple[int, str]:
+        """Tokens of the text's remembered words, and the others as one text.
+
+        Words met for the second time are added to ``again``.
+        """
+        total, rest, known, once = 0, [], self.known, self.met_once
+        for word in text.replace("\n", " ").split(" "):
+            if word in known:
+                total += known[word]
+            else:
+                rest.append(word)
+                if word in once:
+                    again.add(word)
+                elif len(word) <= KNOWN_CHARS:
+                    once.add(word)
+        return total, " ".join(rest)
 
     def count(self, texts: list[tuple[int, str]], totals: list[int]) -> None:
         """Add the tokens of every (row, text) to its row's total."""
-        pieces = [(row, SAFE_CUT.split(text)) for row, text in texts]
-        if len(self) > KNOWN_PIECES:
-            self.clear()
-        new = list({piece for _, found in pieces for piece in found}.difference(self))
-        self.update(zip(new, self.encode_batch(new), strict=True))
-        for row, found in pieces:
-            totals[row] += sum(map(self.__getitem__, found))
-        for piece in new:
-            if len(piece) > KNOWN_CHARS:
-                del self[piece]
-
-
-def batch_lengths(texts: Iterable[str | None], lengths: PieceLengths) -> list[int]:
-    """Tokens of each text. The library gets batches of about ``BATCH_CHARS``; a NULL text has none."""
-    totals: list[int] = []
-    held: list[tuple[int, str]] = []
-    size = 0
-    for row, text in enumerate(texts):
-        totals.append(0)
-        for part in segments(text or "", BATCH_CHARS):
-            held.append((row, part))
-            size += len(part)
-            if size >= BATCH_CHARS:
-                lengths.count(held, totals)
-                held, size = [], 0
-    lengths.count(held, totals)
-    return totals
+        again: set[str] = set()
+        if self.drops_space:
+            parts = [self.new_words(text, again) for _, text in texts]
+        else:
+            parts = [(0, text) for _, text in texts]
+        for (row, _), (remembered, _), new in zip(texts, parts, self.lengths([rest for _, rest in parts]), strict=True):
+            totals[row] += remembered + new
+        words = list(again)
+        self.known.update(zip(words, self.lengths(words), strict=True))
+        self.met_once -= again
+        if len(self.met_once) > KNOWN_WORDS:
+            self.met_once.clear()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+
+    def batch(self, texts: Iterable[str | None]) -> list[int]:
+        """Tokens of each text. The library gets about ``BATCH_CHARS`` at a time; a NULL text has none."""
+        totals: list[int] = []
+        held: list[tuple[int, str]] = []
+        size = 0
+        for row, text in enumerate(texts):
+            totals.append(0)
+            for part in segments(text or "", BATCH_CHARS):
+                held.append((row, part))
+                size += len(part)
+                if size >= BATCH_CHARS:
+                    self.count(held, totals)
+                    held, size = [], 0
+        self.count(held, totals)
+        return totals
+
+
+@lru_cache(maxsize=2)
+def token_counter(definition: str) -> TokenCounter:
+    """One counter per tokenizer and Python worker, for all tasks that the worker runs."""
+    return TokenCounter(definition)
 
 
 def with_token_counts(docs: DataFrame, definition: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
@@ -108,10 +133,9 @@ def with_token_counts(docs: DataFrame, definition: str, text_col: str = "text",
 
     @F.arrow_udf("long")
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = _tokenizer(shared.value)
-        known = PieceLengths(lambda texts: map(len, library.encode_batch_fast(texts, add_special_tokens=False)))
+        counter = token_counter(shared.value)
         for batch in batches:
-            yield pa.array(batch_lengths((text.as_py() for text in batch), known), pa.int64())
+            yield pa.array(counter.batch(text.as_py() for text in batch), pa.int64())
 
     return docs.select(*[c for c in docs.columns if c != count_col], lengths(F.col(text_col)).alias(count_col))
 
