@@ -51,13 +51,14 @@ def trend_fourier_features(grid: DataFrame, keys: Sequence[str], order: int = 15
 
 
 def event_calendar_normalize(event_days: DataFrame) -> DataFrame:
-    """Trimmed, lower-cased event names; one row per (event, date); off-grid dates flagged."""
+    """Trimmed, lower-cased event names; one row per (event, date); off-grid dates flagged.
+
+    An event has a label only if all its rows agree on it."""
     x = event_days.withColumn("event", F.lower(_strip(F.col("event"))))
-    return (x.groupBy("event", "event_date")
-            .agg(F.count_distinct("label").alias("_labels"), F.min("label").alias("_label"))
-            .select("event", "event_date",
-                    (F.dayofweek("event_date") == 7).alias("on_grid"),
-                    F.when(F.col("_labels") == 1, F.col("_label")).alias("label")))
+    rows = Window.partitionBy("event")
+    same = F.min("label").over(rows) == F.max("label").over(rows)
+    return x.select("event", "event_date", (F.dayofweek("event_date") == 7).alias("on_grid"),
+                    F.when(same, F.col("label")).alias("label")).distinct()
 
 
 def holiday_week_events(holidays: DataFrame, countries: Sequence[str] = ("CA",)) -> DataFrame:

@@ -202,7 +202,7 @@ def fit_span(spec: dict, days: np.ndarray, y: np.ndarray, events, first_day: int
     coef, status, alpha, dev = _solve(spec["algorithm"], Xk[usable], y[usable])
     return dict(design=design, X=X, names=names, keep=keep, coef=coef, status=status,
                 alpha=alpha, deviance=dev, n_train=int(usable.sum()), changepoints=cps,
-                lag_values=lag_vals)
+                lag_values=lag_vals, usable=usable)
 
 
 def predict_span(fit: dict, spec: dict, y: np.ndarray, start: int, steps: int) -> np.ndarray:

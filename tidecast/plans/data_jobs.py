@@ -75,12 +75,21 @@ def sales_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_series_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the uploads table into one clean row per series and time."""
+    return load_series(spark, load_tables(spark, data_dir).uploaded_series)
+
+
+def load_series_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse uploaded CSV files below ``path`` into one clean row per series and time."""
+    return load_series(spark, uploads.file_uploads(spark, path))
+
+
+def load_series(spark: SparkSession, uploaded: DataFrame) -> DataFrame:
     """Parse uploaded series text into one clean row per series and time. Rows whose date
     does not parse are quarantined with their upload_id; the table and a 100-row preview
     are written."""
-    tables = load_tables(spark, data_dir)
     run = new_run_dir(spark, "csv_series_load")
-    parsed = uploads.parsed_uploads(tables.uploaded_series)
+    parsed = uploads.parsed_uploads(uploaded)
     write_table(parsed.filter(F.col("ts").isNull()).select("upload_id", "series_name",
                                                            "date_text"), f"{run}/quarantine")
     write_table(uploads.clean_series(parsed), f"{run}/series")

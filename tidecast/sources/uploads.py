@@ -11,11 +11,25 @@ MONTH_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file with a header row; column types from ``schema`` or inferred."""
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
-    return reader.csv(path)
+UPLOAD_FILE = "upload_id bigint, series_name string, DATE string, Value string"
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """CSV files with a header each, in UTF-8. Fields keep their spaces, quotes and line breaks.
+
+    Quotes are doubled inside quoted fields. An unquoted empty field is NULL, a quoted one is empty
+    text. A file whose header differs from ``schema`` fails the job. Quoted line breaks keep a file
+    from being split, so large uploads should come as many files."""
+    # With its default, the empty string, the reader would take quoted empty text for NULL too.
+    return (spark.read.schema(schema).option("nullValue", "\0").option("header", True).option("enforceSchema", False)
+            .option("multiLine", True).option("lineSep", "\n").option("escape", '"').option("mode", "FAILFAST").csv(path))
+
+
+def file_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of uploaded files below ``path`` under the names of the uploads table."""
+    rows = read_csv(spark, path, UPLOAD_FILE)
+    return rows.select("upload_id", F.coalesce("series_name", F.lit("")).alias("series_name"),
+                       F.col("DATE").alias("date_text"), F.col("Value").alias("value_text"))
 
 
 def parse_date_text(text: Column) -> Column:
