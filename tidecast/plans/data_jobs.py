@@ -35,7 +35,7 @@ def run_weekly_sales_extract(spark: SparkSession, tables, out_dir: str, as_of=dt
     require_unique(tables.sites, "site_num", "sites")
     weekly = extract.weekly_sales_extract(tables, as_of, level2, customer_group, **kwargs)
     segment = f"{level2}|{customer_group}"
-    no_week = spark.createDataFrame([(None,) * len(weekly.columns)], weekly.schema)
+    no_week = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in weekly.schema])
     rows = weekly.unionByName(no_week).withColumn("segment", F.lit(segment))
     write_partitions(rows, f"{out_dir}/weekly_series", "segment")
     stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/weekly_series")
@@ -70,6 +70,8 @@ def sales_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                 f"{run}/quarantine")
     clean = flagged.filter(F.col("reason").isNull()).select(
         *cols, F.date_format("sale_date", "yyyy-MM").alias("sale_month"))
+    # A month goes to a few tasks, not to all: else every task would write a file per month.
+    clean = clean.repartition("sale_month", F.pmod("post_id", F.lit(8)))
     write_partitions(clean, f"{run}/clean_sales", "sale_month")
     return extract.sales_check_counts(flagged, tables)
 

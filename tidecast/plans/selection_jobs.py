@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.columns import as_date
 from tidecast.operators import extract, features, fitting, reports, scoring, series, specs, trend
+from tidecast.session import new_run_dir
 from tidecast.sources.sinks import results_root, staged, write_partitions, write_table
 from tidecast.sources.tables import load_tables
 from tidecast.streaming import weekly as streaming_weekly
@@ -226,12 +227,14 @@ MONITOR_RUN_DATE = dt.date(2021, 1, 17)
 
 def forecast_accuracy_monitor(spark: SparkSession, data_dir: str,
                               run_date=MONITOR_RUN_DATE, as_of=DEFAULT_AS_OF,
-                              forecasts: DataFrame | None = None) -> DataFrame:
-    """Published forecasts against actual weekly segment sales as lines stream in."""
+                              forecasts: DataFrame | None = None, run_dir: str | None = None) -> DataFrame:
+    """Published forecasts against actual weekly segment sales as lines stream in.
+
+    With a ``run_dir``, the next call resumes from its checkpoint and reads new files only."""
     if forecasts is None:
         forecasts = refit_forecast_run(spark, data_dir, run_date)
     tables = load_tables(spark, data_dir)
-    actuals = streaming_weekly.stream_segment_actuals(spark, tables, data_dir, as_of)
+    actuals = streaming_weekly.stream_segment_actuals(spark, tables, data_dir, as_of, run_dir)
     x = forecasts.join(actuals.withColumnRenamed("week_end", "ts"), [*SEGMENT_KEYS, "ts"],
                        "left")
     ape = F.when(F.col("actual") != 0,
@@ -249,41 +252,54 @@ def reselection_flags(winners: DataFrame, monitor: DataFrame, check_date, keys,
                     degraded.alias("degraded"), (too_old | degraded).alias("reselect"))
 
 
+def stored_winners(spark: SparkSession, store: str, selected_on) -> DataFrame | None:
+    """Winners kept in ``store`` for the selection year of ``selected_on``, or None."""
+    found = streaming_weekly.read_if_written(spark, f"{store}/winners")
+    if found is None:
+        return None
+    found = found.filter(F.col("selection_year") == as_date(selected_on).year)
+    return None if found.isEmpty() else found.select(*SEGMENT_KEYS, "config_name", "metric", "score", "selected_on")
+
+
 def reselection_check(spark: SparkSession, data_dir: str, check_date=DEFAULT_AS_OF,
-                      selected_on=MONITOR_RUN_DATE) -> DataFrame:
+                      selected_on=MONITOR_RUN_DATE, store: str | None = None) -> DataFrame:
     """Flag series whose choice is over a year old or whose recent MAPE exceeds 1.5 times
-    the backtest score."""
-    tables = load_tables(spark, data_dir)
-    day = as_date(selected_on)
-    winners, run = run_model_selection_with_dir(
-        spark, tables, selection_dir(spark, data_dir, DEFAULT_PRESETS), day)
-    out = f"{results_root(spark, data_dir)}/refit_{'_'.join(DEFAULT_PRESETS)}"
-    forecasts = run_refit_forecast(spark, tables, winners, spark.read.parquet(f"{run}/series"),
-                                   out, day)
-    monitor = forecast_accuracy_monitor(spark, data_dir, day, check_date, forecasts)
+    the backtest score.
+
+    ``store`` is the folder of a selection run. Its winners are read and left as they are; a
+    selection runs only if it has none (by default in a new folder)."""
+    tables, day = load_tables(spark, data_dir), as_date(selected_on)
+    store = store or new_run_dir(spark, "reselection_check")
+    winners = stored_winners(spark, store, day)
+    if winners is None:
+        winners, run = run_model_selection_with_dir(spark, tables, store, day)
+        masked = spark.read.parquet(f"{run}/series")
+    else:
+        masked = staged(segment_masked(tables, day), "reselection_check")
+    forecasts = run_refit_forecast(spark, tables, winners, masked, f"{store}/refit", day)
+    monitor = forecast_accuracy_monitor(spark, data_dir, day, check_date, forecasts,
+                                        f"{store}/monitor/{as_date(check_date).isoformat()}")
     return reselection_flags(winners, monitor, check_date, SEGMENT_KEYS)
 
 
-def partial_reselection_merge(spark: SparkSession, data_dir: str,
-                              stored_on=MONITOR_RUN_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Re-select only flagged series and upsert their winners into the stored winners."""
-    keys = SEGMENT_KEYS
-    tables = load_tables(spark, data_dir)
-    flags = reselection_check(spark, data_dir, as_of, stored_on)
-    stored = spark.read.parquet(f"{selection_dir(spark, data_dir, DEFAULT_PRESETS)}/winners")
-    stored = stored.filter(F.col("selection_year") == as_date(stored_on).year).select(
-        *keys, "config_name", "metric", "score", "selected_on")
+def partial_reselection_merge(spark: SparkSession, data_dir: str, stored_on=MONITOR_RUN_DATE,
+                              as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Re-select only flagged series and upsert their winners into those of ``store``
+    (see :func:`reselection_check`); series that now have no winner keep their old one."""
+    keys, tables = SEGMENT_KEYS, load_tables(spark, data_dir)
+    store = store or new_run_dir(spark, "partial_reselection_merge")
+    flags = reselection_check(spark, data_dir, as_of, stored_on, store)
+    stored = stored_winners(spark, store, stored_on)
+    if stored is None:  # no series was long enough for a winner
+        return flags.select(*keys, "config_name", F.lit(None).cast("string").alias("metric"), "score",
+                            F.lit(None).cast("date").alias("selected_on"))
     flagged = flags.filter("reselect").select(*keys)
     masked = segment_masked(tables, as_of).join(flagged, keys, "left_semi")
-    out = f"{results_root(spark, data_dir)}/reselection"
-    fresh = run_model_selection(spark, tables, out, as_of, DEFAULT_PRESETS, masked=masked)
+    fresh = run_model_selection(spark, tables, f"{store}/reselection", as_of, DEFAULT_PRESETS, masked=masked)
     fresh = fresh.join(stored.select(*keys), keys, "left_semi")
-    merged = stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-    merged_dir = f"{out}/merged_winners/{uuid.uuid4().hex}"
-    write_table(merged, merged_dir)
-    merged = spark.read.parquet(merged_dir)
-    write_partitions(merged.withColumn("selection_year", F.lit(as_date(stored_on).year)),
-                     f"{selection_dir(spark, data_dir, DEFAULT_PRESETS)}/winners", "selection_year")
+    # Stored apart first: the table that it replaces is also read.
+    merged = staged(stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh), "merged_winners")
+    write_partitions(merged.withColumn("selection_year", F.lit(as_date(stored_on).year)), f"{store}/winners", "selection_year")
     return merged
 
 

@@ -23,13 +23,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidecast.functions.columns import as_timestamp
+from tidecast.functions.columns import as_timestamp, broadcast_if_small
 from tidecast.operators.extract import FIRST_YEAR_AFTER
-from tidecast.sources.sinks import write_partitions
+from tidecast.sources.sinks import staged, write_partitions
 from tidecast.streaming.weekly import read_if_written
 
 KEYS = ["site_num", "week_end"]
+# Schemas of the stored tables; a table may lack files after runs without any line.
+SEEN = "post_id bigint, run_id int, sale_month date"
+WEEKLY = "site_num string, week_end date, sales double, n_lines bigint, last_posted timestamp_ntz, run_id int"
+COMMITS = "cutoff timestamp_ntz, run_id int"
 
 
 def daily_cutoffs(latest: dt.datetime | None, first=dt.datetime(2017, 7, 3, 6)):
@@ -40,84 +45,81 @@ def daily_cutoffs(latest: dt.datetime | None, first=dt.datetime(2017, 7, 3, 6)):
     return out
 
 
+def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, without rows if nothing was written there yet."""
+    found = read_if_written(spark, path, schema)
+    if found is not None:
+        return found
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+
+
 def last_commit(spark: SparkSession, store_dir: str):
     """(run_id, cutoff) of the newest committed run, or (None, None)."""
-    commits = read_if_written(spark, f"{store_dir}/commits")
-    if commits is None:
-        return None, None
-    row = commits.orderBy(F.col("run_id").desc()).select("run_id", "cutoff").first()
-    return (None, None) if row is None else (int(row["run_id"]), row["cutoff"])
+    row = read_declared(spark, f"{store_dir}/commits", COMMITS).orderBy(F.col("run_id").desc()).first()
+    return (None, None) if row is None else (row["run_id"], row["cutoff"])
 
 
 def merge_run(spark: SparkSession, sales: DataFrame, calendar: DataFrame, store_dir: str,
               run_id: int, lower, upper, after_year: int = FIRST_YEAR_AFTER) -> None:
     """Merge lines posted in [lower, upper) into the weekly table as run ``run_id``."""
     prev_run, _ = last_commit(spark, store_dir)
+    committed = F.col("run_id") <= F.lit(-1 if prev_run is None else prev_run)
     window = F.col("posted_at") < F.lit(as_timestamp(upper)).cast("timestamp_ntz")
     if lower is not None:
         window = window & (F.col("posted_at") >= F.lit(as_timestamp(lower)).cast("timestamp_ntz"))
-    lines = (sales.filter(window)
-             .select("post_id", "sale_date", "site_num", "amount", "posted_at")
-             .distinct()
-             .withColumn("sale_month", F.trunc("sale_date", "month")))
-    seen = read_if_written(spark, f"{store_dir}/seen")
-    if seen is not None and prev_run is not None:
-        seen = seen.filter(F.col("run_id") <= prev_run).select("post_id", "sale_month")
-        lines = lines.join(seen, ["post_id", "sale_month"], "left_anti")
-    write_partitions(lines.select("post_id", "sale_month", F.lit(run_id).alias("run_id")),
+    posted = staged(sales.filter(window).select("post_id", "sale_date", "site_num", "amount", "posted_at").distinct()
+                    .withColumn("sale_month", F.trunc("sale_date", "month")), "posted_lines")
+    # Only the months of the new lines are read back: a literal list prunes the other partitions.
+    months = [r[0] for r in posted.select("sale_month").distinct().collect()]
+    seen = read_declared(spark, f"{store_dir}/seen", SEEN).filter(committed & F.col("sale_month").isin(months))
+    lines = staged(posted.join(seen.select("post_id", "sale_month"), ["post_id", "sale_month"], "left_anti"), "new_lines")
+    write_partitions(lines.select("post_id", F.lit(run_id).alias("run_id"), "sale_month"),
                      f"{store_dir}/seen", ["run_id", "sale_month"])
-    fresh = (read_if_written(spark, f"{store_dir}/seen")
-             .filter(F.col("run_id") == run_id).select("post_id", "sale_month"))
-    new_lines = lines.join(fresh, ["post_id", "sale_month"], "left_semi")
+
     cal = calendar.filter(F.col("cal_year") > after_year).select("cal_date", "week_end")
-    delta = (new_lines.join(F.broadcast(cal), new_lines["sale_date"] == cal["cal_date"])
+    delta = (lines.join(broadcast_if_small(cal), lines["sale_date"] == cal["cal_date"])
              .groupBy(*KEYS)
              .agg(F.sum("amount").cast("double").alias("d_sales"),
                   F.count(F.lit(1)).alias("d_lines"), F.max("posted_at").alias("d_last")))
-    weekly = read_if_written(spark, f"{store_dir}/weekly")
-    if weekly is not None and prev_run is not None:
-        base = weekly.filter(F.col("run_id") == prev_run).drop("run_id")
-        merged = base.join(delta, KEYS, "full")
-        sales_sum = F.when(F.col("sales").isNull() & F.col("d_sales").isNull(), F.lit(None)) \
-            .otherwise(F.coalesce("sales", F.lit(0.0)) + F.coalesce("d_sales", F.lit(0.0)))
-        merged = merged.select(
-            *KEYS, sales_sum.cast("double").alias("sales"),
-            (F.coalesce("n_lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).alias("n_lines"),
-            F.greatest("last_posted", "d_last").alias("last_posted"))
-    else:
-        merged = delta.select(*KEYS, F.col("d_sales").alias("sales"),
-                              F.col("d_lines").alias("n_lines"),
-                              F.col("d_last").alias("last_posted"))
-    write_partitions(merged.withColumn("run_id", F.lit(run_id)), f"{store_dir}/weekly", "run_id")
-    commit = spark.createDataFrame([(run_id, as_timestamp(upper))],
-                                   "run_id int, cutoff timestamp_ntz")
+    base = read_declared(spark, f"{store_dir}/weekly", WEEKLY).filter(
+        F.col("run_id") == F.lit(-1 if prev_run is None else prev_run)).drop("run_id")
+    total = F.when(F.col("sales").isNotNull() | F.col("d_sales").isNotNull(),
+                   F.coalesce("sales", F.lit(0.0)) + F.coalesce("d_sales", F.lit(0.0)))
+    merged = base.join(delta, KEYS, "full").select(
+        *KEYS, total.alias("sales"), (F.coalesce("n_lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).alias("n_lines"),
+        F.greatest("last_posted", "d_last").alias("last_posted"), F.lit(run_id).alias("run_id"))
+    write_partitions(merged, f"{store_dir}/weekly", "run_id")
+    commit = spark.range(1).select(F.lit(as_timestamp(upper)).cast("timestamp_ntz").alias("cutoff"), F.lit(run_id).alias("run_id"))
     write_partitions(commit, f"{store_dir}/commits", "run_id")
 
 
 def run_incremental_merge(spark: SparkSession, sales: DataFrame, calendar: DataFrame,
                           store_dir: str, cutoffs: Sequence, now=None,
-                          catch_up: bool = True) -> DataFrame:
+                          catch_up: bool = True, single_runs: int = 0) -> DataFrame:
     """Bring the weekly table up to the latest cutoff not after ``now`` (default: the last
-    cutoff), restarting after the last committed cutoff. Returns the stored table."""
+    cutoff), restarting after the last committed cutoff. Returns the stored table.
+
+    With ``catch_up``, cutoffs already passed are merged in one run, but for the last
+    ``single_runs``, which are merged one by one."""
     schedule = sorted(as_timestamp(c) for c in cutoffs)
     limit = schedule[-1] if now is None else as_timestamp(now)
     due = [(i + 1, c) for i, c in enumerate(schedule) if c <= limit]
     done_run, done_cut = last_commit(spark, store_dir)
     pending = [(i, c) for i, c in due if done_run is None or i > done_run]
-    if catch_up and pending:
-        pending = [pending[-1]]
+    if catch_up:
+        pending = pending[-1 - single_runs:]
     lower = done_cut
     for run_id, cut in pending:
         merge_run(spark, sales, calendar, store_dir, run_id, lower, cut)
         lower = cut
     last_run, _ = last_commit(spark, store_dir)
-    weekly = spark.read.parquet(f"{store_dir}/weekly")
-    return weekly.filter(F.col("run_id") == last_run).drop("run_id")
+    weekly = read_declared(spark, f"{store_dir}/weekly", WEEKLY)
+    return weekly.filter(F.col("run_id") == F.lit(-1 if last_run is None else last_run)).drop("run_id")
 
 
-def incremental_weekly_merge(spark: SparkSession, data_dir: str,
-                             store_dir: str | None = None) -> DataFrame:
-    """The weekly store table after the daily run that follows the latest posted line."""
+def incremental_weekly_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The weekly store table after the daily run that follows the latest posted line: one run
+    catches up with all earlier days, and the last three days are merged into it one by one."""
     from tidecast.session import new_run_dir
     from tidecast.sources.tables import read_table
 
@@ -125,4 +127,4 @@ def incremental_weekly_merge(spark: SparkSession, data_dir: str,
     sales = read_table(spark, data_dir, "daily_sales")
     latest = sales.agg(F.max("posted_at")).first()[0]
     return run_incremental_merge(spark, sales, read_table(spark, data_dir, "fiscal_calendar"),
-                                 store_dir, daily_cutoffs(latest))
+                                 store_dir, daily_cutoffs(latest), single_runs=3)
