@@ -82,6 +82,45 @@ def test_any_two_similar_sets_share_a_signature():
                 assert len(shared) or len(x) == len(y)
 
 
+def test_copies_around_the_bound_match_all_pairs(spark):
+    """Made-up families: copies of copies with more and more changes, and texts that share one long passage."""
+    rng = random.Random(8)
+    rows, fresh = [], iter(range(10 ** 6))
+    for _ in range(2):
+        family = [[f"w{next(fresh)}" for _ in range(90)]]
+        for _ in range(140):
+            words = list(rng.choice(family[:20]))
+            for _ in range(rng.randrange(1, 6)):
+                k = rng.randrange(len(words))
+                words[k:k + rng.randrange(2)] = [f"w{next(fresh)}"] * rng.randrange(2)
+            family.append(words)
+        rows += [" ".join(words) for words in family]
+    passage = " ".join(f"p{k}" for k in range(80))
+    rows += [passage + " " + " ".join(f"w{next(fresh)}" for _ in range(rng.randrange(3, 16))) for _ in range(120)]
+    rows = list(enumerate(rows))
+    found = set_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4, percent=85)
+    expected = _groups(rows, 4, 85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == expected
+    assert 20 < len({component for _, component in expected.values()}) < 350
+
+
+def test_sets_apart_from_their_hub_share_a_difference():
+    rng = np.random.default_rng(7)
+    none = np.empty(0, np.uint64), np.empty(0, np.uint8)
+    near = 0
+    for _ in range(4000):
+        hub = np.unique(rng.integers(0, 400, rng.integers(20, 90)).astype(np.uint64))
+        base = np.setdiff1d(hub, rng.choice(hub, rng.integers(0, 12)))
+        x, y = (np.union1d(np.setdiff1d(base, rng.choice(base, rng.integers(0, 6))),
+                           rng.integers(0, 400, rng.integers(0, 6)).astype(np.uint64)) for _ in range(2))
+        (a, own), (b, other) = (set_join.differing_shingles(z, hub, 85, *none) for z in (x, y))
+        common = len(np.intersect1d(x, y))
+        if 100 * common >= 85 * (len(x) + len(y) - common) and len(np.setxor1d(x, y)) and not (a and b):
+            near += 1
+            assert len(np.intersect1d(own, other))
+    assert near > 100
+
+
 def test_search_matches_full_sort(spark):
     rng = np.random.default_rng(2)
     rows = [(k, rng.integers(-3, 4, 6).tolist()) for k in range(60)] + [(60, None), (61, [1, 2]), (None, [1] * 6)]
