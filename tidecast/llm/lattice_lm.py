@@ -23,7 +23,7 @@ from tidecast.llm.corpus import in_fold, read_table, stored
 from tidecast.llm.pieces import BYTE, MARK, NORMAL, model_path, read_model
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_500_000  # larger blocks repeat fewer words, and every word of a block travels
 CELLS = 2_000_000
 
 
