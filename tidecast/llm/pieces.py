@@ -30,8 +30,9 @@ from tidecast.llm.corpus import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 HEAD = 4  # characters of a piece that tell how long it can be at most
-CACHED_SPANS = 200_000
-CACHED_JUNCTIONS = 400_000
+CACHED_SPANS = 80_000
+CACHED_CHARS = 40  # longer spans rarely come back
+CACHED_JUNCTIONS = 200_000
 ROWS_AT_ONCE = 1000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
@@ -225,7 +226,8 @@ class Transducer:
     @cached_property
     def _kept_ids(self) -> Callable[[str], bytes]:
         """Ids of a span, kept for the spans met lately; made where it is used, not sent to tasks."""
-        return lru_cache(CACHED_SPANS)(self._span_ids)
+        kept = lru_cache(CACHED_SPANS)(self._span_ids)
+        return lambda span: kept(span) if len(span) <= CACHED_CHARS else self._span_ids(span)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of the whole text."""
