@@ -121,6 +121,15 @@ def test_sets_apart_from_their_hub_share_a_difference():
     assert near > 100
 
 
+def test_parity_bits_never_exceed_the_differences():
+    rng = np.random.default_rng(5)
+    for _ in range(500):
+        x, y = (np.unique(rng.integers(0, 1000, rng.integers(1, 300)).astype(np.uint64)) for _ in range(2))
+        found = set_join.least_differences(set_join.parity_bits(x), set_join.parity_bits(y))
+        assert found <= len(np.setxor1d(x, y))
+    assert set_join.least_differences(set_join.parity_bits(x), set_join.parity_bits(x)) == 0
+
+
 def test_search_matches_full_sort(spark):
     rng = np.random.default_rng(2)
     rows = [(k, rng.integers(-3, 4, 6).tolist()) for k in range(60)] + [(60, None), (61, [1, 2]), (None, [1] * 6)]
