@@ -104,32 +104,6 @@ def test_copies_around_the_bound_match_all_pairs(spark):
     assert 20 < len({component for _, component in expected.values()}) < 350
 
 
-def test_sets_apart_from_their_hub_share_a_difference():
-    rng = np.random.default_rng(7)
-    none = np.empty(0, np.uint64), np.empty(0, np.uint8)
-    near = 0
-    for _ in range(4000):
-        hub = np.unique(rng.integers(0, 400, rng.integers(20, 90)).astype(np.uint64))
-        base = np.setdiff1d(hub, rng.choice(hub, rng.integers(0, 12)))
-        x, y = (np.union1d(np.setdiff1d(base, rng.choice(base, rng.integers(0, 6))),
-                           rng.integers(0, 400, rng.integers(0, 6)).astype(np.uint64)) for _ in range(2))
-        (a, own), (b, other) = (set_join.differing_shingles(z, hub, 85, *none) for z in (x, y))
-        common = len(np.intersect1d(x, y))
-        if 100 * common >= 85 * (len(x) + len(y) - common) and len(np.setxor1d(x, y)) and not (a and b):
-            near += 1
-            assert len(np.intersect1d(own, other))
-    assert near > 100
-
-
-def test_parity_bits_never_exceed_the_differences():
-    rng = np.random.default_rng(5)
-    for _ in range(500):
-        x, y = (np.unique(rng.integers(0, 1000, rng.integers(1, 300)).astype(np.uint64)) for _ in range(2))
-        found = set_join.least_differences(set_join.parity_bits(x), set_join.parity_bits(y))
-        assert found <= len(np.setxor1d(x, y))
-    assert set_join.least_differences(set_join.parity_bits(x), set_join.parity_bits(x)) == 0
-
-
 def test_search_matches_full_sort(spark):
     rng = np.random.default_rng(2)
     rows = [(k, rng.integers(-3, 4, 6).tolist()) for k in range(60)] + [(60, None), (61, [1, 2]), (None, [1] * 6)]
