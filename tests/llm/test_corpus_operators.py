@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -181,6 +183,13 @@ def test_a_long_passage_that_crosses_short_lines_is_found():
         assert found == [k for k, line in enumerate(left) if line in passage]
 
 
+def test_lines_in_opposite_order_take_little_time():
+    lines = list(range(20_000))
+    start = time.monotonic()
+    assert line_dedup.repeated_blocks(lines, [9] * len(lines), lines[::-1], 8) == lines
+    assert time.monotonic() - start < 10
+
+
 def test_repeated_blocks_equal_all_runs():
     rng = random.Random(6)
     for _ in range(500):
@@ -252,6 +261,63 @@ def test_shared_template_lines_are_deleted(spark):
     assert found[2] == "Text 2 of its own\nMore 2" and found[7] == ""
 
 
+def test_only_names_of_comments_and_the_like_drop_text():
+    page = """<article><div class="related-work">Others</div><p class="search methods">Index</p><p class="comment-list">Nice</p>
+        <p class="share-buttons">Send</p><p class="socialHistory">Past</p></article>"""
+    assert pages.text_lines(page)[0] == ["Others", "Past"]
+
+
+def test_a_teaser_in_an_article_element_hides_nothing():
+    story = "<p>A long story that stands outside any article element.</p>"
+    assert len(pages.text_lines(f"<article>Teaser</article>{story}")[0]) == 2
+    assert pages.text_lines(f"<p>Teaser</p><article>{story}</article>")[1] is True
+
+
+def _common_length(left, right):
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, x in enumerate(left):
+        for j, y in enumerate(right):
+            best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+    return best[-1][-1]
+
+
+def test_common_lines_are_a_longest_common_subsequence():
+    rng = random.Random(11)
+    for _ in range(500):
+        left, right = ([str(rng.randrange(6)) for _ in range(rng.randrange(25))] for _ in range(2))
+        found = [line for line, common in zip(left, pages.common_lines(left, right), strict=True) if common]
+        rest = iter(right)
+        assert all(line in rest for line in found) and len(found) == _common_length(left, right)
+
+
+def test_long_pages_are_compared_in_little_memory():
+    left = [str(k) for k in range(50_000)]
+    right = left[25_000:] + left[:25_000]
+    tracemalloc.start()
+    assert pages.common_lines(left, right).sum() == 25_000
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
+def test_template_lines_go_however_pages_are_spread(spark):
+    template = "".join(f"<div>Template {k}</div>" for k in range(25))
+    own = {k: [f"Paragraph {k} {i}" for i in range(3)] for k in range(100)}
+    rows = [(k, f"http://h.example/{k:03}", template + "".join(f"<p>{x}</p>" for x in own[k])) for k in own]
+    rows += [(100 + k, f"http://h.example/{k:03}?copy", rows[k][2]) for k in range(5)]  # copies are no template
+    rows += [(200, "http://alone.example/", "<p>Only page</p>"), (201, None, ""), (201, None, "")]
+    table = spark.createDataFrame([(*row, "x", 1) for row in rows], "page_id long, url string, html string, host string, place int")
+    expected = sorted([(k, "\n".join(own[k % 100])) for k in range(105)] + [(200, "Only page"), (201, ""), (201, "")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for tasks in (1, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            found = pages.extract_main_text(table.repartition(tasks)).collect()
+            assert sorted((r["page_id"], r["text"]) for r in found) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert pages.extract_main_text(table.limit(0)).count() == 0
+
+
 def test_archives_give_every_page_back(spark):
     same = "é" * 600
     rows = [(1, "http://a.example/x", same), (2, "http://b.a.example/", same), (3, None, same), (4, "http://a.example/x", "short"),
