@@ -103,28 +103,26 @@ def passages(lines: Iterable, words: Iterable, min_words: int) -> list[tuple[np.
     return [(start[a:b], end[a:b], keys[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-def common_passages(later: tuple, earlier: tuple) -> list[int]:
-    """Lines of the later document in passages that the earlier one has too.
+def common_passages(later: tuple, earlier: tuple) -> tuple[list[int], list[int]]:
+    """Lines of the later document in passages that the earlier one has too, and those that moved.
 
-    Passages that moved cross the first alignment; what it leaves is aligned again until
-    nothing matches.
+    Passages in the same order on both sides align. All other common ones moved: they cross the
+    alignment or come again, and are taken together, so any order takes the same time.
     """
     keys, other = later[2].tolist(), earlier[2].tolist()
     shared = set(keys).intersection(other)
-    rest, other = [k for k, key in enumerate(keys) if key in shared], [key for key in other if key in shared]
-    dropped: set[int] = set()
-    while rest:
-        found = {a for a, _ in patience_matches([keys[k] for k in rest], other)}
-        for a in found:
-            dropped.update(range(later[0][rest[a]], later[1][rest[a]]))
-        rest = [k for a, k in enumerate(rest) if a not in found]
-    return sorted(dropped)
+    common = [k for k, key in enumerate(keys) if key in shared]
+    aligned = {common[a] for a, _ in patience_matches([keys[k] for k in common], [key for key in other if key in shared])}
+    in_order, moved = set(), set()
+    for k in common:
+        (in_order if k in aligned else moved).update(range(later[0][k], later[1][k]))
+    return sorted(in_order | moved), sorted(moved - in_order)
 
 
 def repeated_blocks(later: list[int], words: list[int], earlier: list[int], min_words: int) -> list[int]:
     """Lines of ``later`` in common blocks of at least ``min_words`` words."""
     n_words = dict(zip(later, words, strict=True))
-    return common_passages(*passages([later, earlier], [words, [n_words.get(line, 0) for line in earlier]], min_words))
+    return common_passages(*passages([later, earlier], [words, [n_words.get(line, 0) for line in earlier]], min_words))[0]
 
 
 @F.pandas_udf(StringType())
@@ -148,8 +146,9 @@ def delete_repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """Delete from each document the line blocks that an earlier document (by id) has too.
 
     Returns ``row`` (the input row as a struct, so its column names can't clash), ``text``
-    (what is left, its lines joined as before) and ``dropped_lines`` (their positions, from 0;
-    NULL if nothing was deleted). Common blocks of fewer than ``min_words`` words recur by
+    (what is left, its lines joined as before), ``dropped_lines`` (their positions, from 0; NULL if
+    nothing was deleted) and ``moved_lines`` (those that stood in another order in an earlier
+    document, or come again). Common blocks of fewer than ``min_words`` words recur by
     chance and stay. A later copy of a whole document ends up empty. NULL and empty texts are
     returned as they are; fully repeated rows count as one document, so none of them deletes
     the other; an empty table gives an empty result.
@@ -172,24 +171,25 @@ def delete_repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for batch in batches:
             found = list(map(common_passages, passages(batch["hashes"], batch["words"], min_words),
                              passages(batch["other"], batch["other_words"], min_words)))
-            yield pd.DataFrame({"id": batch["id"], "hash": batch["hash"], "dropped": found})
+            yield pd.DataFrame({"id": batch["id"], "hash": batch["hash"], "dropped": [x for x, _ in found],
+                                "moved": [x for _, x in found]})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     own = lines.dropDuplicates(["doc"])
     both = pairs.join(own, "doc").join(own.select(
         F.col("doc").alias("earlier"), F.col("hashes").alias("other"), F.col("words").alias("other_words")), "earlier")
     aligned = both.select(F.col("doc.id").alias("id"), F.col("doc.text").alias("hash"), "hashes", "words", "other", "other_words").mapInPandas(
-        align, f"id {id_type}, hash long, dropped array<int>")
-    dropped = (aligned.where(F.size("dropped") > 0).groupBy("id", "hash")
-               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("dropped")))).alias("dropped_lines")))
+        align, f"id {id_type}, hash long, dropped array<int>, moved array<int>")
+    dropped = aligned.where(F.size("dropped") > 0).groupBy("id", "hash").agg(*(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(f"{c}_lines") for c in ("dropped", "moved")))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"),
                        F.col(text_col).alias("own_text"))
     same = rows["own_id"].eqNullSafe(dropped["id"]) & (rows["own_hash"] == dropped["hash"])
     return rows.join(dropped, same, "left").select("row", _without_lines("own_text", "dropped_lines").alias("text"),
-                                                   "dropped_lines")
+                                                   "dropped_lines", "moved_lines")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the line blocks that earlier documents hold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return delete_repeated_blocks(docs).select("row.doc_id", "text", "dropped_lines")
+    return delete_repeated_blocks(docs).select("row.doc_id", "text", "dropped_lines", "moved_lines")
