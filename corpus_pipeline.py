@@ -38,7 +38,10 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without blocks of earlier ones; a document that consists of such blocks goes."""
     found = delete_repeated_blocks(docs).where("dropped_lines is null or text rlike '[^ \\\\t-\\\\r]'")
     columns = [F.col("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns]
-    return found.select(*columns).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    kept = found.select(*columns)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
