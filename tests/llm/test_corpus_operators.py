@@ -331,6 +331,18 @@ def test_archives_give_every_page_back(spark):
     assert found[1]["payload_digest"] == hashlib.sha1(same.encode()).hexdigest() and found[1]["payload_bytes"] == 1200
 
 
+def test_pipeline_keeps_clean_documents_once(spark, docs):
+    folder = new_run_dir(spark, "test_pipeline")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, kept, folder), "test_stage")
+        assert kept.columns == docs.columns
+    ids = {r["doc_id"] for r in kept.collect()}
+    assert {1, 4, 10, 11, 12} <= ids and not ids & {2, 5, 6, 7}  # 2 is a copy of 1; the others hold no word
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == ids
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     model = pieces.read_model(pieces.model_path())
