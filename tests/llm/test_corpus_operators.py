@@ -318,6 +318,20 @@ def test_template_lines_go_however_pages_are_spread(spark):
     assert pages.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    """Made-up pages: neighbours tell the template from a heading above the article; repeated article lines stay."""
+    page = """<nav>Home</nav><div>Site name</div><h1>Heading {0}</h1><p class="ad">Offer {1}</p>
+        <article><p>A story that is number {0} of all.</p><p>As we said before.</p></article><div>All rights</div>"""
+    rows = [(k, f"http://h.example/{k}", page.format(k, k)) for k in range(4)]
+    rows += [(4, "http://h.example/2/again", page.format(2, "of another day")), (5, "http://alone.example/", page.format(5, 5))]
+    found = {r["page_id"]: r for r in pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, number in enumerate((0, 1, 2, 3, 2)):
+        assert found[k]["text"] == f"Heading {number}\nA story that is number {number} of all.\nAs we said before."
+        assert found[k]["n_shared_lines"] == 3
+    assert found[5]["text"] == "A story that is number 5 of all.\nAs we said before." and found[5]["n_shared_lines"] == 0
+
+
 def test_archives_give_every_page_back(spark):
     same = "é" * 600
     rows = [(1, "http://a.example/x", same), (2, "http://b.a.example/", same), (3, None, same), (4, "http://a.example/x", "short"),

@@ -1,13 +1,15 @@
 """Main text of web pages, by markup and by differencing with neighbouring pages.
 
-Markup says what much of a page is: menus, forms, adverts and scripts go by tag, role or class
-name, and an article element that holds most of the text is the main text. What markup doesn't
-say, other pages do: pages next to each other in URL order on one host share their template.
-Their text lines are aligned by longest common subsequence, and shared lines are deleted.
+Pages next to each other in URL order on one host share their template. The text lines of every
+page are aligned with its neighbours' by longest common subsequence, and shared lines are deleted.
+Markup then checks the outcome: menus, forms and adverts go by tag, role or class name even if no
+neighbour has them, and an article element that holds most of the text keeps the lines in it that
+neighbours repeat.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -46,6 +48,7 @@ BOXES = frozenset("area bar block box button buttons container form item items l
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCK_PAGES = 32  # neighbouring pages that one group compares
+UNWANTED, OPEN, ARTICLE = range(3)  # what markup says of a line
 
 
 def _names_noise(name: str, in_article: bool) -> bool:
@@ -84,45 +87,53 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def text_lines(page: str | None) -> tuple[list[str], bool]:
-    """Text blocks outside unwanted elements, white space collapsed, and whether an article held them.
+def marked_lines(page: str | None) -> tuple[list[str], np.ndarray]:
+    """All visible text blocks in page order, white space collapsed, and what markup says of each.
 
-    If article (or main) elements hold at least half of the text, only their blocks count; with
-    less they are teasers, and all blocks count. An end tag closes the nearest open element of its
-    name; end tags without a start are ignored.
+    If article (or main) elements hold at least half of the text outside unwanted elements, their
+    blocks are ``ARTICLE``; with less they are teasers and ``OPEN`` like the others. An end tag
+    closes the nearest open element of its name; end tags without a start are ignored.
     """
     page = page or ""
-    lines: list[tuple[str, bool]] = []
+    lines: list[str] = []
+    marks: list[int] = []
     parts: list[str] = []
+    unwanted: list[str] = []
     opened: list[str] = []
     noise_depth = article_depth = None
     position = 0
 
-    def close_line() -> None:
+    def close_line(parts: list[str], mark: int) -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, article_depth is not None))
+            lines.append(text)
+            marks.append(mark)
         parts.clear()
 
+    def close_current() -> None:
+        if noise_depth is not None:
+            close_line(unwanted, UNWANTED)
+        else:
+            close_line(parts, OPEN if article_depth is None else ARTICLE)
+
     while True:
         found = _MARKUP.search(page, position)
-        if noise_depth is None:
-            parts.append(page[position:found.start() if found else len(page)])
+        (parts if noise_depth is None else unwanted).append(page[position:found.start() if found else len(page)])
         if not found:
             break
         position, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
-        if noise_depth is None and (tag in BLOCK or tag == "br"):
-            if tag == "br":
-                parts.append(" ")
-            else:
-                close_line()
+        if tag == "br":
+            (parts if noise_depth is None else unwanted).append(" ")
+        elif tag in BLOCK:
+            close_current()
         if found[1]:
             if tag in opened:
                 while opened.pop() != tag:
                     pass
                 if noise_depth is not None and len(opened) < noise_depth:
+                    close_current()
                     noise_depth = None
                 if article_depth is not None and len(opened) < article_depth:
                     article_depth = None
@@ -135,12 +146,23 @@ def text_lines(page: str | None) -> tuple[list[str], bool]:
                 noise_depth = len(opened)
             elif noise_depth is None and article_depth is None and tag in ("article", "main"):
                 article_depth = len(opened)
-    close_line()
-    in_article = sum(len(text) if inside else -len(text) for text, inside in lines) >= 0 and any(x for _, x in lines)
-    return [text for text, inside in lines if inside or not in_article], in_article
+    close_line(unwanted, UNWANTED)
+    close_line(parts, OPEN if article_depth is None else ARTICLE)
+    found_marks = np.array(marks, np.uint8)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    if sizes[found_marks == ARTICLE].sum() < sizes[found_marks == OPEN].sum():
+        found_marks[found_marks == ARTICLE] = OPEN
+    return lines, found_marks
 
 
-def common_lines(left: list[str], right: list[str]) -> np.ndarray:
+def text_lines(page: str | None) -> tuple[list[str], bool]:
+    """The lines that markup alone takes for main text, and whether an article element held them."""
+    lines, marks = marked_lines(page)
+    in_article = bool((marks == ARTICLE).any())
+    return [line for line, mark in zip(lines, marks, strict=True) if mark == (ARTICLE if in_article else OPEN)], in_article
+
+
+def common_lines(left: list, right: list) -> np.ndarray:
     """Marks the lines of ``left`` on a longest common subsequence with ``right``.
 
     A row of the alignment table is one whole number with a bit per line of ``right``: 0 where the
@@ -181,12 +203,24 @@ def common_lines(left: list[str], right: list[str]) -> np.ndarray:
     return marked
 
 
-def _without_template(pages: DataFrame) -> DataFrame:
-    """Text of each distinct page (``host``, ``content``, ``path``, ``lines``) without its neighbours' lines.
+def _line_codes(lines: list[str]) -> np.ndarray:
+    """A stable 64-bit number per line, so that comparing pages moves no text."""
+    return np.frombuffer(b"".join(hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=8).digest() for x in lines), np.int64)
+
+
+def _content(codes: np.ndarray, marks: np.ndarray) -> int:
+    """A number that pages share whose lines are equal but for unwanted ones, such as changing adverts."""
+    wanted = marks != UNWANTED
+    digest = hashlib.blake2b(codes[wanted].tobytes() + marks[wanted].tobytes(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def _kept_lines(pages: DataFrame) -> DataFrame:
+    """Which lines of each distinct page (``host``, ``content``, ``path``, ``codes``, ``marks``) are main text.
 
     Pages are numbered in URL order over the whole cluster and compared in small groups that
     overlap by one page at each end, so a large host spreads over many tasks and results don't
-    depend on how rows are spread.
+    depend on how rows are spread. ``kept`` has a value per line outside unwanted elements.
     """
     ordered = stored(pages.repartitionByRange("host", "path", "content").sortWithinPartitions("host", "path", "content")
                      .withColumn("place", F.monotonically_increasing_id()), "page_order")
@@ -196,40 +230,45 @@ def _without_template(pages: DataFrame) -> DataFrame:
     starts = ordered.groupBy(task.alias("task")).count().select(
         "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     place = F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1)
-    placed = ordered.withColumn("task", task).join(starts, "task").withColumn("place", place)
+    placed = ordered.withColumn("task", task).join(F.broadcast(starts), "task").withColumn("place", place)
     groups = F.array_distinct(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda x: F.floor((F.col("place") + x) / BLOCK_PAGES)))
 
     def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("place")
-        lines = [list(x) for x in part["lines"]]
+        codes = [np.frombuffer(x, np.int64).tolist() for x in part["codes"]]
         hosts, places, out = part["host"].tolist(), part["place"].tolist(), []
-        for k, (host, content) in enumerate(zip(hosts, part["content"], strict=True)):
+        for k, (host, content, marks) in enumerate(zip(hosts, part["content"], part["marks"], strict=True)):
             if places[k] // BLOCK_PAGES != key[0]:
                 continue
-            shared = np.zeros(len(lines[k]), bool)
-            for other in (k - 1, k + 1):
-                if 0 <= other < len(lines) and hosts[other] == host:
-                    shared |= common_lines(lines[k], lines[other])
-            text = "\n".join(x for x, drop in zip(lines[k], shared, strict=True) if not drop)
-            out.append((host, content, text, int(shared.sum())))
-        return pd.DataFrame(out, columns=["host", "content", "text", "n_shared_lines"])
-
-    return placed.select("host", "content", "lines", "place", F.explode(groups).alias("group")).groupBy("group").applyInPandas(
-        compare, "host string, content long, text string, n_shared_lines int")
+            marks = np.frombuffer(marks, np.uint8)
+            in_article = marks == ARTICLE
+            others = [x for x in (k - 1, k + 1) if 0 <= x < len(codes) and hosts[x] == host]
+            shared = np.zeros(len(marks), bool)
+            for other in others:
+                shared |= common_lines(codes[k], codes[other])
+            # Without a neighbour nothing tells a page's own lines beside its article from the template.
+            own = ~shared if others or not in_article.any() else in_article
+            kept = (own | in_article)[marks != UNWANTED]
+            out.append((host, content, kept.tolist(), int((shared & ~in_article).sum())))
+        return pd.DataFrame(out, columns=["host", "content", "kept", "n_shared_lines"])
+
+    return placed.select("host", "content", "codes", "marks", "place", F.explode(groups).alias("group")).groupBy("group").applyInPandas(
+        compare, "host string, content long, kept array<boolean>, n_shared_lines int")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: kept blocks joined by newlines.
 
-    A page whose text lies in an article element keeps all of it. Any other is compared with the
-    nearest pages before and after it by URL path on its host, and lines that they share go. Pages
-    with equal lines count as one there, so a copy is never taken for a template; the only page of
-    a host keeps all its lines.
+    Every page is compared with the nearest pages before and after it by URL path on its host, and
+    lines that they share go, except those in an article element that holds most of the text. Menus,
+    adverts and the like go in any case. Pages whose other lines are equal count as one, so a copy
+    is never taken for a template. The only page of a host keeps its article, or all lines if it
+    has none.
 
-    Returns the id, the URL, ``text`` (empty if nothing is left) and ``n_shared_lines``. A NULL
-    page counts as empty, pages without a URL form a host of their own, and repeated rows are
-    copies of each other. Pages may be of any length. An empty table gives an empty result; other
-    columns are ignored.
+    Returns the id, the URL, ``text`` (empty if nothing is left) and ``n_shared_lines``, the number
+    of lines deleted because a neighbour has them. A NULL page counts as empty, pages without a URL
+    form a host of their own, and repeated rows are copies of each other. Pages may be of any
+    length. An empty table gives an empty result; other columns are ignored.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     rows = pages.select(
@@ -237,20 +276,28 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1).alias("path"))
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(_line_codes(lines), marks) for lines, marks in map(marked_lines, batch.pop("html"))]
+            yield batch.assign(content=[_content(*x) for x in found], codes=[codes.tobytes() for codes, _ in found],
+                               marks=[marks.tobytes() for _, marks in found])[[marks.any() for _, marks in found]]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(map(text_lines, batch.pop("html")))
-            yield batch.assign(lines=[lines for lines, _ in found], in_article=[inside for _, inside in found])
+            found = list(map(marked_lines, batch.pop("html")))
+            yield batch.assign(content=[_content(_line_codes(lines), marks) for lines, marks in found],
+                               lines=[[x for x, mark in zip(*page, strict=True) if mark != UNWANTED] for page in found])
 
+    distinct = rows.select("host", "path", "html").mapInPandas(
+        encode, "host string, path string, content long, codes binary, marks binary").groupBy("host", "content").agg(
+        F.min(F.struct("path", "codes", "marks")).alias("first")).select("host", "content", "first.*")
     id_type = pages.schema[id_col].dataType.simpleString()
-    parsed = stored(rows.select("id", "url", "host", "path", "html").mapInPandas(
-        parse, f"id {id_type}, url string, host string, path string, lines array<string>, in_article boolean"), "page_lines")
-    whole = parsed.where(F.col("in_article") | (F.size("lines") == 0)).select(
-        "id", "url", F.array_join("lines", "\n").alias("text"), F.lit(0).alias("n_shared_lines"))
-    unmarked = parsed.where(~F.col("in_article") & (F.size("lines") > 0)).withColumn("content", F.xxhash64("lines"))
-    distinct = unmarked.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
-    cut = unmarked.select("id", "url", "host", "content").join(_without_template(distinct), ["host", "content"])
-    return whole.unionByName(cut.select("id", "url", "text", "n_shared_lines")).withColumnsRenamed({"id": id_col, "url": url_col})
+    texts = rows.select("id", "url", "host", "html").mapInPandas(
+        read, f"id {id_type}, url string, host string, content long, lines array<string>")
+    kept = F.zip_with("lines", "kept", lambda line, stays: F.when(stays, line))
+    return texts.join(_kept_lines(distinct), ["host", "content"], "left").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), F.coalesce(F.array_join(kept, "\n"), F.lit("")).alias("text"),
+        F.coalesce("n_shared_lines", F.lit(0)).alias("n_shared_lines"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
