@@ -1,9 +1,10 @@
-"""Comparisons that the similarity join makes within a large group of near copies."""
+"""Comparisons in large groups of near copies, and joins that leave texts where they are."""
 
 import random
 
 import numpy as np
 
+import corpus_pipeline
 from tidecast.llm import set_join
 
 
@@ -38,3 +39,20 @@ def test_parity_bits_keep_every_similar_pair():
         for k, y in changed:
             assert 100 * (n - k) < 85 * (n + k) or set_join.set_key(y) in kept
         assert n > 300 or len(found) < len(changed)
+
+
+def test_known_languages_are_found_without_shuffling_texts(spark):
+    """Made-up texts in two languages."""
+    texts = [("en", "the cat sat on the mat and looked at the dog"), ("de", "der hund liegt unter dem tisch und schaut")]
+    docs = spark.createDataFrame([(k, texts[k % 2][1], texts[k % 2][0]) for k in range(40)],
+                                 "doc_id long, text string, lang string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == 40
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
