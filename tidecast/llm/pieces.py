@@ -30,7 +30,7 @@ from tidecast.llm.corpus import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 HEAD = 4  # characters of a piece that tell how long it can be at most
-CACHED_SPANS = 80_000
+CACHED_SPANS = 250_000
 CACHED_CHARS = 40  # longer spans rarely come back
 CACHED_JUNCTIONS = 200_000
 ROWS_AT_ONCE = 1000
