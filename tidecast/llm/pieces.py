@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -30,10 +31,10 @@ from tidecast.llm.corpus import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 HEAD = 4  # characters of a piece that tell how long it can be at most
-CACHED_SPANS = 250_000
+CACHED_SPANS = 120_000  # about 25 MB in each Python worker
 CACHED_CHARS = 40  # longer spans rarely come back
-CACHED_JUNCTIONS = 200_000
-ROWS_AT_ONCE = 1000
+CACHED_JUNCTIONS = 170_000  # about 10 MB
+ROWS_AT_ONCE = 200
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 
@@ -72,6 +73,21 @@ def last_merges(scores: dict[str, float]) -> dict[str, tuple[str, str]]:
     return found
 
 
+def span_pattern(known: dict[str, int]) -> str:
+    """Cuts a text where no piece reaches over, so that the spans between can be encoded one by one.
+
+    These places are before spaces, around line ends, and between a word and the punctuation after it,
+    unless the word has a character that some piece joins to punctuation.
+    """
+    if any(re.search(f"[^{MARK}]{MARK}", p) or "\n" in p and len(p) > 1 for p in known):
+        return r"(?s:.+)"
+    marks = {c for c in string.punctuation if c in known}
+    joined = {a for p in known for a, b in zip(p, p[1:], strict=False) if b in marks} - marks - {MARK}
+    ends, joins = (re.escape("".join(sorted(x))) for x in (marks, joined))
+    word = rf" *+[^ \n{ends}{joins}]++" + (f"(?![{joins}])" if joins else "")
+    return rf"{word}| *[^ \n]+|\n| +"
+
+
 @dataclass
 class Transducer:
     """Compiled model: normaliser settings, piece costs, and surfaces by id."""
@@ -101,15 +117,12 @@ class Transducer:
         surfaces = [p.piece.replace(MARK, " ").encode() if p.type in (NORMAL, USER_DEFINED)
                     else bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE
                     else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in model.pieces]
-        # No piece reaches over these places, so the spans between them are encoded one by one.
-        inner_mark = any(re.search(f"[^{MARK}]{MARK}", p) for p in known)
-        inner_line = any("\n" in p and len(p) > 1 for p in known)
-        span = r"(?s:.+)" if inner_mark or inner_line else r" *[^ \n]+|\n| +"
         scores = {p: model.pieces[k].score for p, k in known.items()}
+        tails = {} if kind == BPE else {p[k:]: known.get(p[k:], -1) for p in known for k in range(len(p))}
         return cls(kind == BPE, scores, last_merges(scores) if kind == BPE else {}, known, surfaces, byte_ids,
                    next(k for k, p in enumerate(model.pieces) if p.type == UNKNOWN), normal.add_dummy_prefix,
-                   normal.remove_extra_whitespaces, {p[k:]: known.get(p[k:], -1) for p in known for k in range(len(p))},
-                   {p[:HEAD]: len(p) for p in sorted(known, key=len) if len(p) >= HEAD}, span)
+                   normal.remove_extra_whitespaces, tails,
+                   {p[:HEAD]: len(p) for p in sorted(known, key=len) if len(p) >= HEAD}, span_pattern(known))
 
     def normalise(self, text: str) -> str:
         text = text.replace(MARK, " ")
