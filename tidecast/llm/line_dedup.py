@@ -147,11 +147,11 @@ def delete_repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Returns ``row`` (the input row as a struct, so its column names can't clash), ``text``
     (what is left, its lines joined as before), ``dropped_lines`` (their positions, from 0; NULL if
-    nothing was deleted) and ``moved_lines`` (those that stood in another order in an earlier
-    document, or come again). Common blocks of fewer than ``min_words`` words recur by
-    chance and stay. A later copy of a whole document ends up empty. NULL and empty texts are
-    returned as they are; fully repeated rows count as one document, so none of them deletes
-    the other; an empty table gives an empty result.
+    nothing was deleted), ``moved_lines`` (those that stood in another order in an earlier
+    document, or come again) and ``emptied`` (lines were deleted and no word is left). Common
+    blocks of fewer than ``min_words`` words recur by chance and stay. A later copy of a whole
+    document ends up empty. NULL and empty texts are returned as they are; fully repeated rows
+    count as one document, so none of them deletes the other; an empty table gives an empty result.
     """
     split = F.split(F.col(text_col), "\n")
     lines = stored(docs.where(F.col(text_col) != "").select(
@@ -185,8 +185,12 @@ def delete_repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"),
                        F.col(text_col).alias("own_text"))
     same = rows["own_id"].eqNullSafe(dropped["id"]) & (rows["own_hash"] == dropped["hash"])
-    return rows.join(dropped, same, "left").select("row", _without_lines("own_text", "dropped_lines").alias("text"),
-                                                   "dropped_lines", "moved_lines")
+    # Found without the cut text: a filter on that would cut every text twice, in twice as many Python workers.
+    with_words = F.transform(F.split("own_text", "\n"), lambda line, k: F.when(line.rlike(LINE_WORDS), k))
+    left = F.exists(F.array_except(with_words, "dropped_lines"), lambda k: k.isNotNull())
+    return rows.join(dropped, same, "left").select(
+        "row", _without_lines("own_text", "dropped_lines").alias("text"), "dropped_lines", "moved_lines",
+        F.when(F.col("dropped_lines").isNull(), False).otherwise(~left).alias("emptied"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
